@@ -63,3 +63,87 @@ def denormalize_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ledger_orphans(load_ledger(spark, folder))
+
+
+# ---------------------------------------------------------------- typed lines
+
+from timeledger.model import read_table  # noqa: E402
+from timeledger.operators import entries as entry_ops  # noqa: E402
+from timeledger.operators import ledger as ledger_ops  # noqa: E402
+from timeledger.plans import typed_lines as typed  # noqa: E402
+from timeledger.sources import sinks  # noqa: E402
+
+# Hours a day's typed batch is scaled to by the scaling job.
+SCALE_TARGET_HOURS = 8.0
+
+
+def _typed_lines(spark: SparkSession, folder: str):
+    ledger = load_ledger(spark, folder)
+    lines = typed.stage_typed_lines(read_table(spark, folder, "entry_lines"), ledger.categories, ledger.tasks)
+    return ledger, lines
+
+
+def resolve_dates(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return lines.dated.select("owner_id", "batch_id", "seq", "is_date_line", "entry_date", "date_reject")
+
+
+def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return lines.validated.select("owner_id", "batch_id", "seq", "duration", "category", "task", "comment")
+
+
+def validate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    sinks.write_table(typed.rejected_lines(lines), sinks.fresh_path(spark, "rejected_lines"))
+    return lines.validated.select("owner_id", "batch_id", "seq", "duration", "reject_reason", "kept")
+
+
+def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return lines.staged.select(
+        "owner_id", "batch_id", "seq", "date", "duration", "category", "task", "comment",
+        "category_name", "task_name",
+    )
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return lines.staged.select("owner_id", "batch_id", "seq", "category_id", "task_id")
+
+
+def scale_durations(spark: SparkSession, folder: str, target: float = SCALE_TARGET_HOURS) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return entry_ops.scale_durations(lines.staged, target).select(
+        "owner_id", "batch_id", "seq", "duration", "scaled_duration"
+    )
+
+
+def batch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    return entry_ops.batch_totals(lines.staged)
+
+
+def record_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    ledger, lines = _typed_lines(spark, folder)
+    stored = sinks.write_and_reload(
+        spark,
+        ledger_ops.record_sessions(ledger.sessions, lines.batches.where("kept"), "user"),
+        "new_sessions",
+    )
+    sinks.write_table(ledger_ops.append_sessions(ledger.sessions, stored), sinks.fresh_path(spark, "sessions"))
+    return stored.select("owner_id", "id", "batch_id", "ts", "input_type")
+
+
+def ingest_typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
+    result = typed.ingest_typed_lines(read_table(spark, folder, "entry_lines"), ledger)
+    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_lines"))
+    return sinks.write_and_reload(spark, result.time_log, "time_log")
+
+
+def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
+    result = typed.ingest_typed_lines(read_table(spark, folder, "entry_lines"), ledger)
+    return reports.weekly_timecard(ledger.with_(time_log=result.time_log), Policy())
