@@ -32,6 +32,11 @@ def number_rows(
     count from 1.
     """
     order_cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order]
+    if not chunk:
+        value = F.row_number().over(Window.partitionBy(*by).orderBy(*order_cols))
+        if base is not None:
+            value = value + F.col(base)
+        return df.withColumn(out, value.cast("long"))
     keys = by + chunk
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
     before = Window.partitionBy(*by).orderBy(*[F.col(c) for c in chunk]).rowsBetween(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timeledger.model import Policy, load_ledger
 from timeledger.operators import reports
@@ -147,3 +148,54 @@ def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
     ledger = load_ledger(spark, folder)
     result = typed.ingest_typed_lines(read_table(spark, folder, "entry_lines"), ledger)
     return reports.weekly_timecard(ledger.with_(time_log=result.time_log), Policy())
+
+
+# ----------------------------------------------------------------- timesheets
+
+from timeledger.plans import timesheets as sheets  # noqa: E402
+from timeledger.sources import exports  # noqa: E402
+from timeledger.sources import timesheets as csv_source  # noqa: E402
+
+
+def read_timesheet_csv(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "timesheet_files")
+    return csv_source.read_timesheet_csv(files).select(*csv_source.RECORD_COLUMNS)
+
+
+def import_summary(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "timesheet_files")
+    return csv_source.import_summary(csv_source.read_timesheet_csv(files))
+
+
+def register_names(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
+    records = csv_source.read_timesheet_csv(read_table(spark, folder, "timesheet_files"))
+    new_tasks, new_categories = sheets.new_dimension_names(records, ledger)
+    sinks.write_table(ledger.tasks.unionByName(new_tasks), sinks.fresh_path(spark, "tasks"))
+    sinks.write_table(ledger.categories.unionByName(new_categories), sinks.fresh_path(spark, "categories"))
+    return new_tasks.select(F.lit("task").alias("dim"), "id", "name").unionByName(
+        new_categories.select(F.lit("category").alias("dim"), "id", "name")
+    )
+
+
+def ingest_timesheets(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
+    result = sheets.ingest_timesheets(read_table(spark, folder, "timesheet_files"), ledger)
+    sinks.write_table(result.tasks, sinks.fresh_path(spark, "tasks"))
+    sinks.write_table(result.categories, sinks.fresh_path(spark, "categories"))
+    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_records"))
+    return sinks.write_and_reload(spark, result.time_log, "time_log")
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = sinks.fresh_path(spark, "csv_export")
+    exports.export_csv(reports.denormalize_log(load_ledger(spark, folder)), path)
+    return exports.read_back_csv_export(spark, path)
+
+
+def export_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    _, lines = _typed_lines(spark, folder)
+    stored = sinks.write_and_reload(spark, exports.tsv_lines(lines.staged), "tsv_lines")
+    exports.export_tsv(stored, sinks.fresh_path(spark, "tsv_export"))
+    return stored
