@@ -199,3 +199,100 @@ def export_tsv(spark: SparkSession, folder: str) -> DataFrame:
     stored = sinks.write_and_reload(spark, exports.tsv_lines(lines.staged), "tsv_lines")
     exports.export_tsv(stored, sinks.fresh_path(spark, "tsv_export"))
     return stored
+
+
+# ------------------------------------------------------------------- calendar
+
+from timeledger.operators import calendar as calendar_ops  # noqa: E402
+from timeledger.plans import calendar as calendar_plan  # noqa: E402
+from timeledger.sources.calendar import calendar_days as _calendar_days  # noqa: E402
+
+# Subjects the calendar import skips: private events that are not work.
+SKIPPED_SUBJECTS = ("Lunch", "Commute")
+CALENDAR_POLICY = Policy(skip_subjects=SKIPPED_SUBJECTS)
+
+
+def calendar_days(spark: SparkSession, folder: str, on=None) -> DataFrame:
+    return _calendar_days(read_table(spark, folder, "appointments"), on)
+
+
+def filter_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    days = _calendar_days(read_table(spark, folder, "appointments"))
+    return calendar_ops.filter_calendar(days, CALENDAR_POLICY)
+
+
+def calendar_to_entries(spark: SparkSession, folder: str) -> DataFrame:
+    kept = calendar_ops.filter_calendar(_calendar_days(read_table(spark, folder, "appointments")), CALENDAR_POLICY)
+    entries = calendar_ops.calendar_to_entries(kept, read_table(spark, folder, "categories"), CALENDAR_POLICY)
+    return entries.select("owner_id", "event_id", "date", "duration", "category", "comment")
+
+
+def _applied(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_plan.staged_calendar(
+        read_table(spark, folder, "appointments"), read_table(spark, folder, "overrides"),
+        load_ledger(spark, folder), CALENDAR_POLICY,
+    )
+
+
+def apply_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    return _applied(spark, folder).select(
+        "owner_id", "event_id", "date", "duration", "category", "task", "comment", "reject_reason"
+    )
+
+
+def calendar_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar_ops.calendar_preview(_applied(spark, folder))
+
+
+def ingest_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    result = calendar_plan.ingest_calendar(
+        read_table(spark, folder, "appointments"), read_table(spark, folder, "overrides"),
+        load_ledger(spark, folder), CALENDAR_POLICY,
+    )
+    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_replies"))
+    return sinks.write_and_reload(spark, result.time_log, "time_log")
+
+
+# --------------------------------------------------------------------- timers
+
+from timeledger.operators import timers as timer_ops  # noqa: E402
+from timeledger.plans import timers as timer_plan  # noqa: E402
+
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return timer_ops.distinct_events(read_table(spark, folder, "timer_events"))
+
+
+def start_timers(spark: SparkSession, folder: str) -> DataFrame:
+    return timer_ops.start_timers(
+        _events(spark, folder), read_table(spark, folder, "categories"), read_table(spark, folder, "tasks")
+    )
+
+
+def pair_timers(spark: SparkSession, folder: str) -> DataFrame:
+    return timer_ops.pair_timers(_events(spark, folder))
+
+
+def close_timers(spark: SparkSession, folder: str) -> DataFrame:
+    events = _events(spark, folder)
+    return timer_ops.close_timers(
+        timer_ops.pair_timers(events), events, read_table(spark, folder, "categories"),
+        read_table(spark, folder, "tasks"),
+    )
+
+
+def latest_open_timer(spark: SparkSession, folder: str) -> DataFrame:
+    return timer_ops.latest_open_timer(load_ledger(spark, folder))
+
+
+def cancel_timers(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
+    remaining = timer_ops.cancel_timers(ledger, read_table(spark, folder, "timer_events"))
+    return sinks.write_and_reload(spark, remaining, "time_log")
+
+
+def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
+    result = timer_plan.ingest_timer_events(read_table(spark, folder, "timer_events"), load_ledger(spark, folder))
+    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    return sinks.write_and_reload(spark, result.time_log, "time_log")
