@@ -296,3 +296,44 @@ def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
     result = timer_plan.ingest_timer_events(read_table(spark, folder, "timer_events"), load_ledger(spark, folder))
     sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
     return sinks.write_and_reload(spark, result.time_log, "time_log")
+
+
+# ------------------------------------------------------------------ replicas
+
+from timeledger.operators import reconcile as reconcile_ops  # noqa: E402
+from timeledger.plans import reconcile as reconcile_plan  # noqa: E402
+
+
+def _ledgers(spark: SparkSession, folder: str):
+    return load_ledger(spark, folder), load_ledger(spark, folder, prefix="replica_")
+
+
+def find_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_ops.find_conflicts(master, replica)
+
+
+def conflict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_ops.conflict_summary(reconcile_ops.find_conflicts(master, replica))
+
+
+def copy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_ops.copy_conflicts(master, replica, reconcile_ops.find_conflicts(master, replica))
+
+
+def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_plan.reconcile_replica(spark, master, replica).time_log
+
+
+def prune_replica(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_plan.reconcile_replica(spark, master, replica).pruned_replica
+
+
+def merged_timecard(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    merged = reconcile_plan.reconcile_replica(spark, master, replica)
+    return reports.weekly_timecard(master.with_(time_log=merged.time_log, tasks=merged.tasks), Policy())
