@@ -134,7 +134,16 @@ def close_timers(
     closed = pairs.where(F.col("end_action") == "stop").select(
         "owner_id", "start_seq", F.col("end_seq").alias("stop_seq")
     )
-    joined = closed.join(start, "start_seq").join(stop, "stop_seq")
+    return finish_pairs(closed.join(start, "start_seq").join(stop, "stop_seq"), policy)
+
+
+def finish_pairs(joined: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Entries from start-stop pairs carrying both events' parsed arguments.
+
+    ``joined`` has ``owner_id, start_seq, stop_seq, start_ts, end_ts`` and the
+    start's (``_c0, _t0, _m0``) and stop's (``_c1, _t1, _m1``) category, task
+    and comment.
+    """
     comment = F.concat_ws(
         " ", F.when(F.col("_m0") != "", F.col("_m0")), F.when(F.col("_m1") != "", F.col("_m1"))
     )

@@ -337,3 +337,20 @@ def merged_timecard(spark: SparkSession, folder: str) -> DataFrame:
     master, replica = _ledgers(spark, folder)
     merged = reconcile_plan.reconcile_replica(spark, master, replica)
     return reports.weekly_timecard(master.with_(time_log=merged.time_log, tasks=merged.tasks), Policy())
+
+
+# ----------------------------------------------------------------- streaming
+
+from timeledger.streaming import timers as timer_stream  # noqa: E402
+
+
+def stream_timers(spark: SparkSession, folder: str, increments: int = 4) -> DataFrame:
+    run_dir = sinks.fresh_path(spark, "timer_stream")
+    return timer_stream.replay_timer_events(
+        spark,
+        read_table(spark, folder, "timer_events"),
+        run_dir,
+        read_table(spark, folder, "categories"),
+        read_table(spark, folder, "tasks"),
+        increments=increments,
+    )
