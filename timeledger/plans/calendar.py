@@ -13,6 +13,7 @@ from timeledger.operators import calendar as C
 from timeledger.operators import ledger as L
 from timeledger.operators.entries import keyed_categories, keyed_tasks
 from timeledger.sources.calendar import calendar_days
+from timeledger.sources.sinks import keep_lazy
 
 
 def staged_calendar(
@@ -28,19 +29,26 @@ def staged_calendar(
 class CalendarImport:
     time_log: DataFrame
     sessions: DataFrame
+    new_facts: DataFrame
+    new_sessions: DataFrame
     rejects: DataFrame
 
 
 def ingest_calendar(
-    appointments: DataFrame, overrides: DataFrame, ledger: Ledger, policy: Policy = Policy(), on=None
+    appointments: DataFrame,
+    overrides: DataFrame,
+    ledger: Ledger,
+    policy: Policy = Policy(),
+    on=None,
+    materialize=keep_lazy,
 ) -> CalendarImport:
     """Commit accepted calendar entries as new facts, one session per owner-day."""
-    applied = staged_calendar(appointments, overrides, ledger, policy, on)
+    applied = materialize(staged_calendar(appointments, overrides, ledger, policy, on), "calendar_entries")
     accepted = applied.where(F.col("reject_reason").isNull()).withColumn(
         "task", F.coalesce(F.col("task"), F.lit(policy.default_task))
     )
     days = accepted.groupBy("owner_id", "date").agg(F.max("end_ts").alias("ts"))
-    new_sessions = number_rows(
+    new_sessions = materialize(number_rows(
         L.with_owner_base(days, ledger.sessions), by=["owner_id"], order=["date"], chunk=["date"], out="id",
         base="_base",
     ).select(
@@ -50,7 +58,7 @@ def ingest_calendar(
         F.lit(None).cast("string").alias("platform"),
         "ts",
         F.lit("user").alias("input_type"),
-    )
+    ), "new_sessions")
     facts = (
         accepted.withColumn("_cat_text", F.col("category").cast("string"))
         .join(keyed_categories(ledger.categories).select("_cat_text", "category_id"), "_cat_text", "left")
@@ -60,8 +68,11 @@ def ingest_calendar(
         .drop("end_ts")
     )
     fresh = L.new_facts(facts, ledger.time_log, order=["date", "_order_ts", "event_id"], chunk=["date"])
+    new_facts = materialize(L.as_facts(fresh), "new_facts")
     return CalendarImport(
-        time_log=ledger.time_log.select(*L.FACT_COLUMNS).unionByName(L.as_facts(fresh.drop("_order_ts"))),
-        sessions=L.append_sessions(ledger.sessions, new_sessions),
+        time_log=ledger.time_log.select(*L.FACT_COLUMNS).unionByName(new_facts),
+        sessions=L.append_sessions(ledger.sessions, new_sessions.drop("date")),
+        new_facts=new_facts,
+        new_sessions=new_sessions,
         rejects=applied.where(F.col("reject_reason").isNotNull()),
     )

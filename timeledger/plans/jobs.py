@@ -137,11 +137,13 @@ def record_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """New facts and sessions are stored as new parts; returns the next time_log version."""
     ledger = load_ledger(spark, folder)
-    result = typed.ingest_typed_lines(read_table(spark, folder, "entry_lines"), ledger)
-    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    result = typed.ingest_typed_lines(
+        read_table(spark, folder, "entry_lines"), ledger, materialize=sinks.store_in(spark)
+    )
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_lines"))
-    return sinks.write_and_reload(spark, result.time_log, "time_log")
+    return result.time_log
 
 
 def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +182,11 @@ def register_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_timesheets(spark: SparkSession, folder: str) -> DataFrame:
     ledger = load_ledger(spark, folder)
-    result = sheets.ingest_timesheets(read_table(spark, folder, "timesheet_files"), ledger)
-    sinks.write_table(result.tasks, sinks.fresh_path(spark, "tasks"))
-    sinks.write_table(result.categories, sinks.fresh_path(spark, "categories"))
-    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
+    result = sheets.ingest_timesheets(
+        read_table(spark, folder, "timesheet_files"), ledger, materialize=sinks.store_in(spark)
+    )
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_records"))
-    return sinks.write_and_reload(spark, result.time_log, "time_log")
+    return result.time_log
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,11 +248,10 @@ def calendar_preview(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_calendar(spark: SparkSession, folder: str) -> DataFrame:
     result = calendar_plan.ingest_calendar(
         read_table(spark, folder, "appointments"), read_table(spark, folder, "overrides"),
-        load_ledger(spark, folder), CALENDAR_POLICY,
+        load_ledger(spark, folder), CALENDAR_POLICY, materialize=sinks.store_in(spark),
     )
-    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_replies"))
-    return sinks.write_and_reload(spark, result.time_log, "time_log")
+    return result.time_log
 
 
 # --------------------------------------------------------------------- timers
@@ -293,9 +293,10 @@ def cancel_timers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
-    result = timer_plan.ingest_timer_events(read_table(spark, folder, "timer_events"), load_ledger(spark, folder))
-    sinks.write_table(result.sessions, sinks.fresh_path(spark, "sessions"))
-    return sinks.write_and_reload(spark, result.time_log, "time_log")
+    result = timer_plan.ingest_timer_events(
+        read_table(spark, folder, "timer_events"), load_ledger(spark, folder), materialize=sinks.store_in(spark)
+    )
+    return result.time_log
 
 
 # ------------------------------------------------------------------ replicas

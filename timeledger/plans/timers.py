@@ -12,17 +12,21 @@ from timeledger.model import Ledger, Policy
 from timeledger.operators import ledger as L
 from timeledger.operators import timers as TM
 from timeledger.operators.entries import keyed_categories, keyed_tasks
+from timeledger.sources.sinks import keep_lazy
 
 
 @dataclass(frozen=True)
 class TimerImport:
     time_log: DataFrame
     sessions: DataFrame
+    new_facts: DataFrame
+    new_sessions: DataFrame
     finished: DataFrame
-    pairs: DataFrame
 
 
-def ingest_timer_events(timer_events: DataFrame, ledger: Ledger, policy: Policy = Policy()) -> TimerImport:
+def ingest_timer_events(
+    timer_events: DataFrame, ledger: Ledger, policy: Policy = Policy(), materialize=keep_lazy
+) -> TimerImport:
     """Finished timers become facts; starts left open become zero-hour open timers.
 
     Every fact gets its own ``command`` session (``ts`` = its end, or its
@@ -44,17 +48,22 @@ def ingest_timer_events(timer_events: DataFrame, ledger: Ledger, policy: Policy
         F.lit(None).cast("timestamp_ntz").alias("end_ts"), "category", "task", "comment",
         F.col("start_ts").alias("_ts"), F.col("seq").alias("_seq"),
     )
-    entries = done.unionByName(still_open).withColumn("_day", F.to_date("_ts"))
+    entries = materialize(done.unionByName(still_open), "timer_entries").withColumn("_day", F.to_date("_ts"))
     entries = (
         entries.withColumn("_cat_text", F.col("category").cast("string"))
         .join(keyed_categories(ledger.categories).select("_cat_text", "category_id"), "_cat_text", "left")
         .join(keyed_tasks(ledger.tasks).select("task", "task_id"), "task", "left")
     )
-    with_sessions = number_rows(
-        L.with_owner_base(entries, ledger.sessions, "_session_base"),
-        by=["owner_id"], order=["_ts", "_seq"], chunk=["_day"], out="session_id", base="_session_base",
+    # Facts and their sessions are numbered in the same order, so one rank serves both.
+    ranked = number_rows(entries, by=["owner_id"], order=["_ts", "_seq"], chunk=["_day"], out="_rank")
+    ranked = L.with_owner_base(L.with_owner_base(ranked, ledger.time_log, "_fact_base"), ledger.sessions, "_session_base")
+    ranked = materialize(
+        ranked.withColumn("id", F.col("_fact_base") + F.col("_rank")).withColumn(
+            "session_id", F.col("_session_base") + F.col("_rank")
+        ),
+        "timer_facts",
     )
-    new_sessions = with_sessions.select(
+    new_sessions = ranked.select(
         "owner_id", F.col("session_id").alias("id"),
         F.lit(None).cast("string").alias("app_version"),
         F.lit(None).cast("string").alias("user"),
@@ -62,10 +71,11 @@ def ingest_timer_events(timer_events: DataFrame, ledger: Ledger, policy: Policy
         F.col("_ts").alias("ts"),
         F.lit("command").alias("input_type"),
     )
-    fresh = L.new_facts(with_sessions, ledger.time_log, order=["_ts", "_seq"], chunk=["_day"])
+    new_facts = L.as_facts(ranked)
     return TimerImport(
-        time_log=ledger.time_log.select(*L.FACT_COLUMNS).unionByName(L.as_facts(fresh)),
+        time_log=ledger.time_log.select(*L.FACT_COLUMNS).unionByName(new_facts),
         sessions=L.append_sessions(ledger.sessions, new_sessions),
+        new_facts=new_facts,
+        new_sessions=new_sessions,
         finished=finished,
-        pairs=pairs,
     )

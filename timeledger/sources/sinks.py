@@ -49,3 +49,21 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     """Write ``df`` to a fresh folder and return the stored table."""
     path = write_table(df, fresh_path(spark, name))
     return spark.read.parquet(path)
+
+
+def keep_lazy(df: DataFrame, name: str) -> DataFrame:
+    """A materialisation hook that keeps the plan lazy (nothing is written)."""
+    return df
+
+
+def store_in(spark: SparkSession):
+    """A materialisation hook that stores each intermediate under the checkpoint directory.
+
+    Plans call the hook on intermediates that several outputs share, so the
+    shared work runs once and later stages start from a stored table.
+    """
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        return write_and_reload(spark, df, name)
+
+    return materialize
