@@ -54,9 +54,9 @@ def diff_table(master: DataFrame, replica: DataFrame, table: str, lookback: int
         m = m.join(bounds, "owner_id")
         r = r.join(bounds, "owner_id")
     else:
-        bounds = r.agg(F.max("id").alias("_max_id")).withColumn("_all", F.lit(0))
-        m = m.withColumn("_all", F.lit(0)).join(bounds, "_all").drop("_all")
-        r = r.withColumn("_all", F.lit(0)).join(bounds, "_all").drop("_all")
+        bound = r.agg(F.max("id")).scalar()
+        m = m.withColumn("_max_id", bound)
+        r = r.withColumn("_max_id", bound)
     in_range = F.col("id") <= F.col("_max_id")
     if lookback is not None:
         in_range = in_range & (F.col("id") > F.col("_max_id") - F.lit(int(lookback)))
@@ -157,11 +157,11 @@ def merge_replica(master: Ledger, replica: Ledger, conflicts: DataFrame | None =
     master_keys = master.tasks.where(F.col("user_key").isNotNull()).select(
         F.col("user_key").alias("_held")
     ).distinct()
-    task_base = master.tasks.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("_base")).withColumn("_all", F.lit(0))
+    task_base = master.tasks.agg(F.coalesce(F.max("id"), F.lit(-1))).scalar()
     new_tasks = number_rows(
-        task_rows.withColumn("_all", F.lit(0)).join(task_base, "_all"),
+        task_rows.withColumn("_all", F.lit(0)).withColumn("_base", task_base),
         by=["_all"], order=["old_id"], chunk=[], out="id", base="_base",
-    ).join(master_keys, F.col("user_key") == F.col("_held"), "left").withColumn(
+    ).drop("_all").join(master_keys, F.col("user_key") == F.col("_held"), "left").withColumn(
         "user_key", F.when(F.col("_held").isNull(), F.col("user_key"))
     )
     session_map = new_sessions.select(
