@@ -116,10 +116,14 @@ def copy_conflicts(master: Ledger, replica: Ledger, conflicts: DataFrame) -> Dat
 
 @dataclass(frozen=True)
 class Merge:
+    """The merged master: existing rows plus the copied facts, sessions and tasks."""
+
     time_log: DataFrame
     sessions: DataFrame
     tasks: DataFrame
     copied_facts: DataFrame
+    new_sessions: DataFrame
+    new_tasks: DataFrame
     conflicts: DataFrame
 
 
@@ -174,11 +178,26 @@ def merge_replica(master: Ledger, replica: Ledger, conflicts: DataFrame | None =
         .withColumn("session_id", F.coalesce("_new_session", "session_id"))
         .withColumn("task_id", F.coalesce("_new_task", "task_id"))
     )
+    return assemble_merge(
+        master,
+        repointed.select(*FACT_COLUMNS, "old_id"),
+        new_sessions.select(*SESSION_COLUMNS, "old_id"),
+        new_tasks.select(*DIMENSION_COLUMNS, "old_id"),
+        conflicts,
+    )
+
+
+def assemble_merge(
+    master: Ledger, copied_facts: DataFrame, new_sessions: DataFrame, new_tasks: DataFrame, conflicts: DataFrame
+) -> Merge:
+    """The merged tables as the master's rows plus the copied rows."""
     return Merge(
-        time_log=master.time_log.select(*FACT_COLUMNS).unionByName(repointed.select(*FACT_COLUMNS)),
+        time_log=master.time_log.select(*FACT_COLUMNS).unionByName(copied_facts.select(*FACT_COLUMNS)),
         sessions=master.sessions.select(*SESSION_COLUMNS).unionByName(new_sessions.select(*SESSION_COLUMNS)),
         tasks=master.tasks.select(*DIMENSION_COLUMNS).unionByName(new_tasks.select(*DIMENSION_COLUMNS)),
-        copied_facts=repointed.select(*FACT_COLUMNS, "old_id"),
+        copied_facts=copied_facts,
+        new_sessions=new_sessions,
+        new_tasks=new_tasks,
         conflicts=conflicts,
     )
 

@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.functions import week_start
+from timeledger.functions.numbering import number_rows
 from timeledger.model import Ledger, Policy
 
+# Ids per numbering chunk when facts of one owner-day are ranked by id.
+ID_CHUNK = 4096
+
 TIMECARD_COLUMNS = [
     "owner_id", "week_start", "task_id", "task", "hours", "adjusted_hours", "share", "week_hours",
 ]
@@ -200,17 +204,21 @@ def denormalize_log(ledger: Ledger) -> DataFrame:
 def daily_log(ledger: Ledger, on=None) -> DataFrame:
     """Each owner's entries per day in id order, with names and the day's total.
 
-    Owner-days whose total is 0 give no rows.
+    Owner-days whose total is 0 give no rows.  The day total is an aggregate
+    and positions come from chunked numbering, so a very busy owner-day is
+    never held in one window.
     """
-    day = Window.partitionBy("owner_id", "date")
     rows = denormalize_log(ledger.with_(time_log=facts_on_day(ledger.time_log, on)))
-    return (
-        rows.withColumn("position", F.row_number().over(day.orderBy("id")))
-        .withColumn("day_hours", F.sum("duration").over(day))
-        .where(F.coalesce(F.col("day_hours"), F.lit(0.0)) != 0)
-        .select(
-            "owner_id", "date", "position", "id", "duration", "task", "category", "comment", "day_hours"
-        )
+    totals = rows.groupBy("owner_id", "date").agg(F.sum("duration").alias("day_hours")).where(
+        F.coalesce(F.col("day_hours"), F.lit(0.0)) != 0
+    )
+    kept = rows.join(totals, ["owner_id", "date"], "left_semi").withColumn(
+        "_chunk", F.floor(F.col("id") / ID_CHUNK)
+    )
+    numbered = number_rows(kept, by=["owner_id", "date"], order=["id"], chunk=["_chunk"], out="position")
+    return numbered.join(totals, ["owner_id", "date"]).select(
+        "owner_id", "date", F.col("position").cast("int").alias("position"), "id", "duration", "task",
+        "category", "comment", "day_hours",
     )
 
 

@@ -336,7 +336,7 @@ def prune_replica(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_timecard(spark: SparkSession, folder: str) -> DataFrame:
     master, replica = _ledgers(spark, folder)
-    merged = reconcile_plan.reconcile_replica(spark, master, replica)
+    merged = reconcile_ops.merge_replica(master, replica)
     return reports.weekly_timecard(master.with_(time_log=merged.time_log, tasks=merged.tasks), Policy())
 
 
@@ -345,7 +345,7 @@ def merged_timecard(spark: SparkSession, folder: str) -> DataFrame:
 from timeledger.streaming import timers as timer_stream  # noqa: E402
 
 
-def stream_timers(spark: SparkSession, folder: str, increments: int = 4) -> DataFrame:
+def stream_timers(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:
     run_dir = sinks.fresh_path(spark, "timer_stream")
     return timer_stream.replay_timer_events(
         spark,

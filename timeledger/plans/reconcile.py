@@ -24,25 +24,29 @@ class Reconciled:
 def reconcile_replica(spark: SparkSession, master: Ledger, replica: Ledger, lookback: int | None = None) -> Reconciled:
     """Merge ``replica`` into ``master`` and write both new snapshots.
 
-    The conflicts are written first (and reused, so they are found once),
-    then the merged master tables, and only then the pruned replica, so an
-    interruption never loses a fact.  Returns the stored tables.
+    The conflicts are stored first (and reused, so they are found once).
+    The copied facts, sessions and tasks are then written as new parts of
+    the master's tables, and only after that the pruned replica, so an
+    interruption never loses a fact.  The merged tables are the master's
+    existing files plus those parts.
     """
     paths = {}
     paths["conflicts"] = sinks.write_table(R.find_conflicts(master, replica, lookback), sinks.fresh_path(spark, "conflicts"))
     conflicts = spark.read.parquet(paths["conflicts"])
     merged = R.merge_replica(master, replica, conflicts)
-    paths["copied_facts"] = sinks.write_table(merged.copied_facts, sinks.fresh_path(spark, "copied_facts"))
-    copied = spark.read.parquet(paths["copied_facts"])
-    for name in ("time_log", "sessions", "tasks"):
-        paths[name] = sinks.write_table(getattr(merged, name), sinks.fresh_path(spark, name))
+    parts = {}
+    for name, df in (("copied_facts", merged.copied_facts), ("copied_sessions", merged.new_sessions),
+                     ("copied_tasks", merged.new_tasks)):
+        paths[name] = sinks.write_table(df, sinks.fresh_path(spark, name))
+        parts[name] = spark.read.parquet(paths[name])
+    stored = R.assemble_merge(master, parts["copied_facts"], parts["copied_sessions"], parts["copied_tasks"], conflicts)
     paths["replica_time_log"] = sinks.write_table(
-        R.prune_replica(replica, copied), sinks.fresh_path(spark, "replica_time_log")
+        R.prune_replica(replica, parts["copied_facts"]), sinks.fresh_path(spark, "replica_time_log")
     )
     return Reconciled(
-        time_log=spark.read.parquet(paths["time_log"]),
-        sessions=spark.read.parquet(paths["sessions"]),
-        tasks=spark.read.parquet(paths["tasks"]),
+        time_log=stored.time_log,
+        sessions=stored.sessions,
+        tasks=stored.tasks,
         pruned_replica=spark.read.parquet(paths["replica_time_log"]),
         conflicts=conflicts,
         paths=paths,

@@ -34,7 +34,8 @@ def export_csv(denormalized: DataFrame, path: str) -> int:
     if count == 0:
         return 0
     (
-        rows.write.mode("errorifexists")
+        rows.hint("rebalance", "owner_id")
+        .write.mode("errorifexists")
         .partitionBy("owner_id")
         .option("header", True)
         .option("quote", '"')
@@ -82,6 +83,6 @@ def tsv_lines(staged: DataFrame) -> DataFrame:
 
 def export_tsv(lines: DataFrame, path: str) -> None:
     """Write tab-separated lines as text files, one folder per owner."""
-    lines.select("owner_id", F.col("line").alias("value")).write.mode("errorifexists").partitionBy(
-        "owner_id"
-    ).text(path)
+    lines.select("owner_id", F.col("line").alias("value")).hint("rebalance", "owner_id").write.mode(
+        "errorifexists"
+    ).partitionBy("owner_id").text(path)
