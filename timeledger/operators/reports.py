@@ -95,10 +95,10 @@ def weekly_timecard(ledger: Ledger, policy: Policy = Policy(), on=None) -> DataF
     overhead = F.col("_overhead")
     rows = (
         _week_task_hours(ledger, policy, on)
-        .withColumn("week_hours", F.sum(hours).over(week))
-        .withColumn(
-            "_overhead",
-            F.coalesce(F.sum(F.when(F.col("incidental"), hours)).over(week), F.lit(0.0)),
+        .select(
+            "*",
+            F.sum(hours).over(week).alias("week_hours"),
+            F.coalesce(F.sum(F.when(F.col("incidental"), hours)).over(week), F.lit(0.0)).alias("_overhead"),
         )
         .where(total > 0)
     )
