@@ -13,8 +13,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.model import Policy, load_ledger
+from timeledger.model import Policy, load_ledger, read_table
+from timeledger.operators import calendar as calendar_ops
+from timeledger.operators import entries as entry_ops
+from timeledger.operators import ledger as ledger_ops
+from timeledger.operators import reconcile as reconcile_ops
 from timeledger.operators import reports
+from timeledger.operators import timers as timer_ops
+from timeledger.plans import calendar as calendar_plan
+from timeledger.plans import reconcile as reconcile_plan
+from timeledger.plans import timers as timer_plan
+from timeledger.plans import timesheets as sheets
+from timeledger.plans import typed_lines as typed
+from timeledger.sources import exports
+from timeledger.sources import sinks
+from timeledger.sources import timesheets as csv_source
+from timeledger.sources.calendar import calendar_days as _calendar_days
+from timeledger.streaming import timers as timer_stream
 
 # The cursor date of the one-week and one-day reports when none is given:
 # a Wednesday in the middle of the ledger's activity.
@@ -68,11 +83,6 @@ def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- typed lines
 
-from timeledger.model import read_table  # noqa: E402
-from timeledger.operators import entries as entry_ops  # noqa: E402
-from timeledger.operators import ledger as ledger_ops  # noqa: E402
-from timeledger.plans import typed_lines as typed  # noqa: E402
-from timeledger.sources import sinks  # noqa: E402
 
 # Hours a day's typed batch is scaled to by the scaling job.
 SCALE_TARGET_HOURS = 8.0
@@ -156,10 +166,6 @@ def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- timesheets
 
-from timeledger.plans import timesheets as sheets  # noqa: E402
-from timeledger.sources import exports  # noqa: E402
-from timeledger.sources import timesheets as csv_source  # noqa: E402
-
 
 def read_timesheet_csv(spark: SparkSession, folder: str) -> DataFrame:
     files = read_table(spark, folder, "timesheet_files")
@@ -206,9 +212,6 @@ def export_tsv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------- calendar
 
-from timeledger.operators import calendar as calendar_ops  # noqa: E402
-from timeledger.plans import calendar as calendar_plan  # noqa: E402
-from timeledger.sources.calendar import calendar_days as _calendar_days  # noqa: E402
 
 # Subjects the calendar import skips: private events that are not work.
 SKIPPED_SUBJECTS = ("Lunch", "Commute")
@@ -258,9 +261,6 @@ def ingest_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------- timers
 
-from timeledger.operators import timers as timer_ops  # noqa: E402
-from timeledger.plans import timers as timer_plan  # noqa: E402
-
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return timer_ops.distinct_events(read_table(spark, folder, "timer_events"))
@@ -303,9 +303,6 @@ def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ replicas
 
-from timeledger.operators import reconcile as reconcile_ops  # noqa: E402
-from timeledger.plans import reconcile as reconcile_plan  # noqa: E402
-
 
 def _ledgers(spark: SparkSession, folder: str):
     return load_ledger(spark, folder), load_ledger(spark, folder, prefix="replica_")
@@ -344,8 +341,6 @@ def merged_timecard(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- streaming
 
-from timeledger.streaming import timers as timer_stream  # noqa: E402
-
 
 def stream_timers(spark: SparkSession, folder: str, increments: int = 3) -> DataFrame:
     run_dir = sinks.fresh_path(spark, "timer_stream")
