@@ -1,4 +1,4 @@
-"""Small literal inputs for the operator tests."""
+"""Small literal inputs for the operator tests; all rows are made up for the tests."""
 
 from __future__ import annotations
 

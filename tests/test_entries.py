@@ -20,6 +20,7 @@ def parse(spark, lines):
 
 
 def test_grammar_of_accepted_lines(spark):
+    # Made-up typed lines, one per grammar rule.
     lines = [
         "3", "1 2 i", "7 2 i test string", "7 2 i TEST STRING", '.87 i a really "fun" meeting?',
         ".5 2 doing it right", '1 "no comment lol"', "1 onewordcomment", "0 2 i no entry", "0",

@@ -19,6 +19,7 @@ def records(spark, content):
 
 
 def test_quoting_line_breaks_and_bom(spark):
+    # A made-up timesheet with a byte-order mark, quoted commas, doubled quotes and a line break.
     content = '\ufeffDate,Duration,Task,Category,Comment\r\n6/3/2024,1.5,"A, B",Email,"say ""hi""\nthen go"\r\n2024-06-04, 2 ,T,C\n'
     got = records(spark, content)
     assert [g[0] for g in got] == [1, 2, 3]
@@ -28,6 +29,7 @@ def test_quoting_line_breaks_and_bom(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up records with a deliberately broken field each.
     content = "\n".join([
         "2/30/2024,1,T,C,x", "6/17/84,1,T,C,x", "6/3/2024,abc,T,C,x", "6/3/2024,nan,T,C,x", "6/3/2024,inf,T,C,x",
         "6/3/2024,1,T", "06/03/2024,-1,T,C,x", "6/3/2024,12,T,C,x,extra",
@@ -37,6 +39,7 @@ def test_reject_reasons(spark):
 
 
 def test_export_imports_back_unchanged(spark):
+    # Made-up comments covering every quoting case.
     comments = [None, "", "plain", "comma, inside", 'quote "here"', "line\nbreak", "  padded  ", "Ünïcode ✓"]
     facts = [fact(1 + i % 2, i + 1, "2024-06-12", 0.1 * (i + 1), comment=c) for i, c in enumerate(comments)]
     led = ledger(spark, facts)

@@ -14,6 +14,7 @@ T0 = dt.datetime(2024, 1, 1, 8, 0)
 
 
 def made_up_events():
+    """Random timer events made up for the test."""
     rng = random.Random(11)
     rows = []
     seq = 0

@@ -63,6 +63,7 @@ def stack_pairs(rows):
 
 
 def test_pairing_equals_a_stack_on_random_streams(spark):
+    # Made-up random timer streams, with redelivered events.
     rng = random.Random(7)
     rows = []
     seq = 0

@@ -190,6 +190,26 @@ def keyed_tasks(tasks: DataFrame) -> DataFrame:
     )
 
 
+def resolve_keys(entries: DataFrame, categories: DataFrame, tasks: DataFrame, names: bool = False) -> DataFrame:
+    """Add ``category_id`` and ``task_id`` for the entries' ``category`` and ``task`` keys.
+
+    A key matches the dimension row holding it (the category integer written
+    as text); keys are unique where present, so at most one row matches.  An
+    unknown key gives NULL and the entry stays.  With ``names`` the rows'
+    names are added as ``category_name`` and ``task_name`` too.
+    """
+    cats = keyed_categories(categories)
+    tks = keyed_tasks(tasks)
+    if not names:
+        cats, tks = cats.drop("category_name"), tks.drop("task_name")
+    return (
+        entries.withColumn("_cat_text", F.col("category").cast("string"))
+        .join(cats, "_cat_text", "left")
+        .join(tks, "task", "left")
+        .drop("_cat_text")
+    )
+
+
 def apply_defaults(
     entries: DataFrame, categories: DataFrame, tasks: DataFrame, policy: Policy = Policy()
 ) -> DataFrame:
@@ -202,12 +222,7 @@ def apply_defaults(
     filled = kept.withColumn(
         "category", F.coalesce(F.col("category"), F.lit(policy.default_category))
     ).withColumn("task", F.coalesce(F.col("task"), F.lit(policy.default_task)))
-    named = (
-        filled.withColumn("_cat_text", F.col("category").cast("string"))
-        .join(keyed_categories(categories), "_cat_text", "left")
-        .join(keyed_tasks(tasks), "task", "left")
-        .drop("_cat_text")
-    )
+    named = resolve_keys(filled, categories, tasks, names=True)
     return named.withColumn("category_name", F.coalesce("category_name", F.lit(""))).withColumn(
         "task_name", F.coalesce("task_name", F.lit(""))
     )

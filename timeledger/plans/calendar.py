@@ -11,7 +11,7 @@ from timeledger.functions.numbering import number_rows
 from timeledger.model import Ledger, Policy
 from timeledger.operators import calendar as C
 from timeledger.operators import ledger as L
-from timeledger.operators.entries import keyed_categories, keyed_tasks
+from timeledger.operators.entries import resolve_keys
 from timeledger.sources.calendar import calendar_days
 from timeledger.sources.sinks import keep_lazy
 
@@ -60,9 +60,7 @@ def ingest_calendar(
         F.lit("user").alias("input_type"),
     ), "new_sessions")
     facts = (
-        accepted.withColumn("_cat_text", F.col("category").cast("string"))
-        .join(keyed_categories(ledger.categories).select("_cat_text", "category_id"), "_cat_text", "left")
-        .join(keyed_tasks(ledger.tasks).select("task", "task_id"), "task", "left")
+        resolve_keys(accepted, ledger.categories, ledger.tasks)
         .join(new_sessions.select("owner_id", "date", F.col("id").alias("session_id")), ["owner_id", "date"])
         .withColumnRenamed("start_ts", "_order_ts")
         .drop("end_ts")

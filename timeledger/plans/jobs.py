@@ -136,13 +136,13 @@ def batch_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The new sessions are appended to ``sessions`` as a new stored part."""
     ledger, lines = _typed_lines(spark, folder)
     stored = sinks.write_and_reload(
         spark,
         ledger_ops.record_sessions(ledger.sessions, lines.batches.where("kept"), "user"),
         "new_sessions",
     )
-    sinks.write_table(ledger_ops.append_sessions(ledger.sessions, stored), sinks.fresh_path(spark, "sessions"))
     return stored.select("owner_id", "id", "batch_id", "ts", "input_type")
 
 

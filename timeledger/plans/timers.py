@@ -11,7 +11,7 @@ from timeledger.functions.numbering import number_rows
 from timeledger.model import Ledger, Policy
 from timeledger.operators import ledger as L
 from timeledger.operators import timers as TM
-from timeledger.operators.entries import keyed_categories, keyed_tasks
+from timeledger.operators.entries import resolve_keys
 from timeledger.sources.sinks import keep_lazy
 
 
@@ -49,11 +49,7 @@ def ingest_timer_events(
         F.col("start_ts").alias("_ts"), F.col("seq").alias("_seq"),
     )
     entries = materialize(done.unionByName(still_open), "timer_entries").withColumn("_day", F.to_date("_ts"))
-    entries = (
-        entries.withColumn("_cat_text", F.col("category").cast("string"))
-        .join(keyed_categories(ledger.categories).select("_cat_text", "category_id"), "_cat_text", "left")
-        .join(keyed_tasks(ledger.tasks).select("task", "task_id"), "task", "left")
-    )
+    entries = resolve_keys(entries, ledger.categories, ledger.tasks)
     # Facts and their sessions are numbered in the same order, so one rank serves both.
     ranked = number_rows(entries, by=["owner_id"], order=["_ts", "_seq"], chunk=["_day"], out="_rank")
     ranked = L.with_owner_base(L.with_owner_base(ranked, ledger.time_log, "_fact_base"), ledger.sessions, "_session_base")
