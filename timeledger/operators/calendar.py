@@ -66,9 +66,8 @@ def apply_overrides(
     replace the event's, and whose task is used.  A rejected reply keeps its
     ``reject_reason`` with NULL values.  Entries ending at 0 hours are dropped.
     """
-    replies = overrides.dropDuplicates(["event_id"]).select(
-        "event_id", F.col("line").alias("_reply")
-    )
+    # Replies sharing an event_id are exact copies, so a hash distinct keeps one.
+    replies = overrides.select("event_id", F.col("line").alias("_reply")).distinct()
     joined = entries.join(replies, "event_id", "left")
     blank = F.col("_reply").isNull() | (F.trim(F.col("_reply")) == "")
     typed = parse_entry_text(

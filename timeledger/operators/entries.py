@@ -30,11 +30,11 @@ OLDEST_OFFSET = -700000
 def distinct_lines(entry_lines: DataFrame) -> DataFrame:
     """Typed lines with repeated ``(batch_id, seq)`` rows counted once.
 
-    Repeated rows are exact copies, so any one is kept.  The lines are
-    hash-partitioned by ``batch_id``; every later window over a batch reuses
-    that partitioning instead of shuffling again.
+    Repeated rows are exact copies, so a hash distinct keeps one.  The lines
+    are hash-partitioned by ``batch_id`` first; the distinct and every later
+    window over a batch reuse that partitioning instead of shuffling again.
     """
-    return entry_lines.repartition("batch_id").dropDuplicates(["batch_id", "seq"])
+    return entry_lines.repartition("batch_id").distinct()
 
 
 def _batch_window() -> Window:

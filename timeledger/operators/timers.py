@@ -33,8 +33,12 @@ _BIG = 1 << 62
 
 
 def distinct_events(timer_events: DataFrame) -> DataFrame:
-    """Timer events with redelivered ``seq`` rows counted once (they are copies)."""
-    return timer_events.dropDuplicates(["seq"])
+    """Timer events with redelivered ``seq`` rows counted once.
+
+    A redelivered event is an exact copy, so a hash distinct (with map-side
+    combining) keeps one.
+    """
+    return timer_events.distinct()
 
 
 def parse_timer_args(events: DataFrame, categories: DataFrame, tasks: DataFrame) -> DataFrame:

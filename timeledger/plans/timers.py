@@ -33,7 +33,7 @@ def ingest_timer_events(
     start while open); ids follow the ``(ts, seq)`` order of the stop, or of
     the start for open timers.  Cancelled starts give nothing.
     """
-    events = TM.distinct_events(timer_events)
+    events = materialize(TM.distinct_events(timer_events), "timer_events")
     pairs = TM.pair_timers(events)
     finished = TM.close_timers(pairs, events, ledger.categories, ledger.tasks, policy)
     open_starts = TM.start_timers(events, ledger.categories, ledger.tasks).join(

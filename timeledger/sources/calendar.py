@@ -24,10 +24,9 @@ def calendar_days(appointments: DataFrame, on=None) -> DataFrame:
     events = appointments
     if on is not None:
         day = on if isinstance(on, dt.date) else dt.date.fromisoformat(str(on))
-        start = dt.datetime.combine(day, dt.time())
-        events = events.where(
-            (F.col("start_ts") >= F.lit(start)) & (F.col("start_ts") < F.lit(start + dt.timedelta(days=1)))
-        )
-    events = events.dropDuplicates(["event_id"]).withColumn("date", F.to_date("start_ts"))
+        start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+        end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+        events = events.where((F.col("start_ts") >= start) & (F.col("start_ts") < end))
+    events = events.distinct().withColumn("date", F.to_date("start_ts"))
     midnight = F.date_add("date", 1).cast("timestamp_ntz")
     return events.where(F.col("end_ts") <= midnight).select(*CALENDAR_COLUMNS)
