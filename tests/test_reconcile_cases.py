@@ -46,3 +46,13 @@ def test_copied_task_keeps_a_master_key_with_the_master(spark):
     merged = R.merge_replica(master, replica)
     assert sorted((r.id, r.user_key, r.name) for r in merged.tasks.collect())[-1] == (2, None, "Renamed default")
     assert [r.task_id for r in merged.copied_facts.collect()] == [2]
+
+
+def test_conflict_details_name_the_changed_columns(spark):
+    master = ledger(spark, [fact(1, 1, "2024-06-01", 1.0, comment="a"), fact(1, 2, "2024-06-01", 2.0)])
+    replica = ledger(spark, [fact(1, 1, "2024-06-01", 1.5, comment="b"), fact(1, 3, "2024-06-01", 1.0)])
+    rows = {r.id: r for r in R.conflict_details(master, replica, R.find_conflicts(master, replica)).collect()}
+    assert rows[1].kind == "changed" and rows[1].changed_columns == "duration,comment"
+    assert (rows[1].master_duration, rows[1].replica_duration) == (1.0, 1.5)
+    assert rows[2].kind == "master_only" and rows[2].replica_date is None
+    assert rows[3].kind == "replica_only" and rows[3].master_date is None

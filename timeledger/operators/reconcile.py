@@ -84,6 +84,34 @@ def find_conflicts(master: Ledger, replica: Ledger, lookback: int | None = None)
     return reduce(DataFrame.unionByName, parts)
 
 
+def conflict_details(master: Ledger, replica: Ledger, conflicts: DataFrame) -> DataFrame:
+    """Both versions of every conflicting fact side by side, for review before a merge.
+
+    One row per conflicting ``time_log`` key with its ``kind``, the names of
+    the columns that differ, and each side's values (``master_*`` and
+    ``replica_*``; NULL on the side that lacks the row).
+    """
+    cols = [c for c in FACT_COLUMNS if c not in KEYS["time_log"]]
+    keys = conflicts.where(F.col("table_name") == "time_log").select("owner_id", "id", "kind")
+    m = upgrade_table(master.time_log, "time_log").select(
+        "owner_id", "id", *[F.col(c).alias(f"master_{c}") for c in cols]
+    )
+    r = upgrade_table(replica.time_log, "time_log").select(
+        "owner_id", "id", *[F.col(c).alias(f"replica_{c}") for c in cols]
+    )
+    joined = keys.join(m, ["owner_id", "id"], "left").join(r, ["owner_id", "id"], "left")
+    changed = F.array_compact(
+        F.array(*[
+            F.when(~F.col(f"master_{c}").eqNullSafe(F.col(f"replica_{c}")), F.lit(c)) for c in cols
+        ])
+    )
+    differing = F.when(F.col("kind") == "changed", F.array_join(changed, ","))
+    return joined.select(
+        "owner_id", "id", "kind", differing.alias("changed_columns"),
+        *[f"master_{c}" for c in cols], *[f"replica_{c}" for c in cols],
+    )
+
+
 def conflict_summary(conflicts: DataFrame) -> DataFrame:
     return conflicts.groupBy("table_name", "kind").agg(F.count(F.lit(1)).alias("conflicts"))
 

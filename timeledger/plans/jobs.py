@@ -313,6 +313,11 @@ def find_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_ops.find_conflicts(master, replica)
 
 
+def conflict_details(spark: SparkSession, folder: str) -> DataFrame:
+    master, replica = _ledgers(spark, folder)
+    return reconcile_ops.conflict_details(master, replica, reconcile_ops.find_conflicts(master, replica))
+
+
 def conflict_summary(spark: SparkSession, folder: str) -> DataFrame:
     master, replica = _ledgers(spark, folder)
     return reconcile_ops.conflict_summary(reconcile_ops.find_conflicts(master, replica))
