@@ -55,20 +55,24 @@ def facts_on_day(time_log: DataFrame, on=None) -> DataFrame:
 
 
 def _week_task_hours(ledger: Ledger, policy: Policy, on=None) -> DataFrame:
-    """Hours per owner, week and task id, inner-joined to tasks."""
+    """Hours per owner, week and task id, inner-joined to tasks.
+
+    Facts are aggregated first (partially, before the shuffle) and only the
+    aggregate meets the tasks table, so the join never sees a hot task id's
+    raw facts.
+    """
     tasks = ledger.tasks.select(
         F.col("id").alias("task_id"),
         F.col("name").alias("task"),
         F.coalesce(F.col("user_key").isin(list(policy.incidental_tasks)), F.lit(False)).alias("incidental"),
     )
-    facts = facts_in_week(ledger.time_log, on).select(
-        "owner_id", week_start("date").alias("week_start"), "task_id", "duration"
-    )
-    return (
-        facts.join(tasks, "task_id")
-        .groupBy("owner_id", "week_start", "task_id", "task", "incidental")
+    hours = (
+        facts_in_week(ledger.time_log, on)
+        .where(F.col("task_id").isNotNull())
+        .groupBy("owner_id", week_start("date").alias("week_start"), "task_id")
         .agg(F.sum("duration").alias("hours"))
     )
+    return hours.join(tasks, "task_id").select("owner_id", "week_start", "task_id", "task", "incidental", "hours")
 
 
 def task_totals(ledger: Ledger, on=None, policy: Policy = Policy()) -> DataFrame:
@@ -125,12 +129,16 @@ def work_modes(ledger: Ledger, on=None) -> DataFrame:
         F.col("id").alias("category_id"), F.col("name").alias("category")
     )
     week = Window.partitionBy("owner_id", "week_start")
-    modes = (
+    by_id = (
         facts_in_week(ledger.time_log, on)
-        .select("owner_id", week_start("date").alias("week_start"), "category_id", "duration")
-        .join(categories, "category_id")
-        .groupBy("owner_id", "week_start", "category")
+        .where(F.col("category_id").isNotNull())
+        .groupBy("owner_id", week_start("date").alias("week_start"), "category_id")
         .agg(F.sum("duration").alias("hours"))
+    )
+    modes = (
+        by_id.join(categories, "category_id")
+        .groupBy("owner_id", "week_start", "category")
+        .agg(F.sum("hours").alias("hours"))
         .withColumn("_total", F.sum("hours").over(week))
     )
     share = F.when(F.col("_total") != 0, F.try_divide(F.col("hours"), F.col("_total")))
