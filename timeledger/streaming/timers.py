@@ -17,6 +17,7 @@ appends their entries; the stream must not be resumed after that.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -25,6 +26,10 @@ from timeledger.model import TIMER_EVENTS, Policy
 from timeledger.operators.timers import finish_pairs, parse_timer_args
 from timeledger.streaming import timer_state
 
+# The state machine is shipped to executors by value, so they need only
+# pandas, not this package, on their Python path.
+cloudpickle.register_pickle_by_value(timer_state)
+
 ENTRY_COLUMNS = [
     "owner_id", "start_seq", "stop_seq", "start_ts", "end_ts", "date", "duration", "category", "task", "comment",
 ]
