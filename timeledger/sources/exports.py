@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.sources.timesheets import read_timesheet_csv, read_timesheet_folder, timesheet_records
+from timeledger.sources.timesheets import read_timesheet_files, read_timesheet_folder, timesheet_records
 
 CSV_HEADER = ["Date", "Duration", "Task", "Category", "Comment"]
 
@@ -63,8 +63,8 @@ def read_back_csv_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reimport_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The export parsed by the timesheet reader, as an import would see it."""
-    return read_timesheet_csv(read_timesheet_folder(spark, path), skip_rows=1)
+    """The export parsed by the timesheet reader (header skipped), as an import would see it."""
+    return read_timesheet_files(spark, path, skip_rows=1)
 
 
 def tsv_lines(staged: DataFrame) -> DataFrame:
