@@ -29,6 +29,7 @@ from timeledger.functions import elapsed_hours
 from timeledger.model import Ledger, Policy
 from timeledger.operators.entries import parse_entry_text
 
+# Stands in for "no earlier day": larger than any running sum of steps.
 _BIG = 1 << 62
 
 
