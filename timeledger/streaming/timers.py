@@ -107,7 +107,9 @@ def finish_timer_stream(spark: SparkSession, checkpoint: str, output: str, polic
     state data source; owners are spread over tasks by the state's own
     partitioning.  Returns the number of entries appended.
     """
-    state = spark.read.format("statestore").load(checkpoint).select(
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    [pairing] = operators.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").collect()
+    state = spark.read.format("statestore").option("operatorId", pairing["operatorId"]).load(checkpoint).select(
         F.col("key.owner_id").alias("owner_id"),
         F.col("value.groupState.stack").alias("stack"),
         F.col("value.groupState.pending").alias("pending"),
