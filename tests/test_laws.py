@@ -54,3 +54,17 @@ def test_scaled_batches_reach_the_target(spark, sf_dir):
         F.sum("duration").alias("before"), F.sum("scaled_duration").alias("after")
     )
     assert sums.where((F.col("before") != 0) & (F.abs(F.col("after") - 8.0) > 1e-9)).count() == 0
+
+
+def test_untouched_weeks_keep_their_timecard(spark, sf_dir):
+    from timeledger.functions import week_start
+
+    ledger = load_ledger(spark, sf_dir)
+    result = typed_lines.ingest_typed_lines(read_table(spark, sf_dir, "entry_lines"), ledger)
+    touched = result.new_facts.select("owner_id", week_start("date").alias("week_start")).distinct()
+    before = reports.weekly_timecard(ledger).join(touched, ["owner_id", "week_start"], "left_anti")
+    after = reports.weekly_timecard(ledger.with_(time_log=result.time_log)).join(
+        touched, ["owner_id", "week_start"], "left_anti"
+    )
+    assert before.count() > 0
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
