@@ -220,11 +220,9 @@ def daily_log(ledger: Ledger, on=None) -> DataFrame:
     totals = rows.groupBy("owner_id", "date").agg(F.sum("duration").alias("day_hours")).where(
         F.coalesce(F.col("day_hours"), F.lit(0.0)) != 0
     )
-    kept = rows.join(totals, ["owner_id", "date"], "left_semi").withColumn(
-        "_chunk", F.floor(F.col("id") / ID_CHUNK)
-    )
+    kept = rows.join(totals, ["owner_id", "date"]).withColumn("_chunk", F.floor(F.col("id") / ID_CHUNK))
     numbered = number_rows(kept, by=["owner_id", "date"], order=["id"], chunk=["_chunk"], out="position")
-    return numbered.join(totals, ["owner_id", "date"]).select(
+    return numbered.select(
         "owner_id", "date", F.col("position").cast("int").alias("position"), "id", "duration", "task",
         "category", "comment", "day_hours",
     )
