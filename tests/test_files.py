@@ -51,3 +51,33 @@ def test_export_imports_back_unchanged(spark):
     got = sorted((r.owner_id, r.date, r.duration, r.task, r.category, r.comment) for r in back.collect())
     want = sorted((f[0], f[2], f[3], "Default Task", "Deep Work", f[7] or "") for f in facts)
     assert got == want
+
+
+def test_fields_match_python_csv_on_random_files(spark):
+    import csv
+    import io
+    import random
+
+    from timeledger.sources.timesheets import csv_fields, csv_records
+    from pyspark.sql import functions as F
+
+    # Made-up CSV files with random quoting, commas, quotes and line breaks inside fields.
+    rng = random.Random(3)
+    alphabet = ["a", "b", " ", ",", '"', "\n", "é", "1", ".", "-"]
+    contents, expected = [], []
+    for _ in range(40):
+        rows = [["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 6))]
+                for _ in range(rng.randint(1, 8))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator=rng.choice(["\n", "\r\n"])).writerows(rows)
+        text = buf.getvalue()
+        if rng.random() < 0.5:
+            text = text.rstrip("\r\n")
+        contents.append(text)
+        expected.append([r for r in csv.reader(io.StringIO(text, newline=""))])
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(contents)], "i int, content string")
+    parsed = df.select("i", F.transform(csv_records(F.col("content")), csv_fields).alias("records")).orderBy("i").collect()
+    for row, want in zip(parsed, expected):
+        got = [list(r) for r in row.records]
+        want = [r if r else [""] for r in want]
+        assert got == want, (contents[row.i], got, want)

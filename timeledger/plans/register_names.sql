@@ -9,7 +9,7 @@ WITH files AS (
   SELECT file_id, owner_id, uploaded_at, CAST(pos AS BIGINT) AS record_no, recs[pos] AS record
   FROM found, range(1, len(recs)) AS r(pos)
 ), fielded AS (
-  SELECT *, list_transform(regexp_extract_all(record, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+  SELECT *, list_transform(regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                      THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
   FROM records
