@@ -81,3 +81,22 @@ def test_fields_match_python_csv_on_random_files(spark):
         got = [list(r) for r in row.records]
         want = [r if r else [""] for r in want]
         assert got == want, (contents[row.i], got, want)
+
+
+def test_reading_timesheet_folders_with_title_lines(spark):
+    from timeledger.sources.timesheets import read_timesheet_files
+
+    # Made-up uploads: a title line, then a header, then records, for two owners.
+    root = sinks.fresh_path(spark, "timesheet-folder")
+    for owner, body in ((11, "6/3/2024,1,T,C,x\n6/4/2024,2,T,C,"), (12, "2024-06-05,0.5,U,D,y")):
+        text = f"Timesheet for {owner}\nDate,Duration,Task,Category,Comment\n{body}"
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{root}/owner_id={owner}")
+    got = sorted(
+        (r.owner_id, r.record_no, r.date, r.duration, r.comment, r.reject_reason)
+        for r in read_timesheet_files(spark, root, skip_rows=2).collect()
+    )
+    assert got == [
+        (11, 1, dt.date(2024, 6, 3), 1.0, "x", None),
+        (11, 2, dt.date(2024, 6, 4), 2.0, "", None),
+        (12, 1, dt.date(2024, 6, 5), 0.5, "y", None),
+    ]
