@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.llm import byte_bpe, exact_dedup, packing, token_counts, wavelet
+from timeledger.llm import byte_bpe, exact_dedup, packing, simhash, token_counts, wavelet
 from timeledger.sources.sinks import fresh_path
 
 CONTEXT = 4096
@@ -56,3 +56,8 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_path(spark, "tokens")
     wavelet.write_tokens(documents(spark, folder), target, vocabulary("word_bpe_49k.json"))
     return wavelet.read_tokens(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and its group of near copies."""
+    return simhash.link_near_copies(documents(spark, folder))
