@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.llm import byte_bpe, exact_dedup, packing, simhash, token_counts, wavelet
+from timeledger.llm import byte_bpe, exact_dedup, packing, quality, simhash, token_counts, toxicity, wavelet
 from timeledger.sources.sinks import fresh_path
 
 CONTEXT = 4096
@@ -26,6 +26,35 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def held_out(doc_id: Column) -> Column:
+    """A third of the labels is never learnt from, so that scores can be tested on it."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id and quality score of ``docs``, learnt from the labels of ``folder`` that aren't held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
+    return quality.score_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality_scores(spark, documents(spark, folder), folder).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How severe the insults in each document are, and whether it counts as toxic.
+
+    The labels only say whether a text is toxic.  Toxic ones get grade 1, 2 or 3 by how many
+    different words they have that hardly occur outside of toxic texts.
+    """
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.grade_severity(docs, toxicity.spread_grades(docs, labels))
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each document in bytes and tokens, and whether it exceeds a model's context."""
     counted = token_counts.count_tokens(documents(spark, folder), vocabulary("piece_bpe_32k.model"))
