@@ -22,12 +22,15 @@ from timeledger.llm.shipping import map_arrow
 from timeledger.sources.sinks import write_and_reload
 
 WORD = re.compile(r"[^\W\d_]+")
+STEM = 4
 #: Different words that a task counts before it hands the counts on.
 COUNTED_WORDS = 500_000
 
 
 def words_of(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The different words of a text in lower case, and the first letters of each, which inflected forms share."""
+    words = set(WORD.findall((text or "").lower()))
+    return words | {word[:STEM] + "-" for word in words if len(word) > STEM}
 
 
 def word_counts(labelled: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def information(rows: np.ndarray, grades: np.ndarray, model: SeverityModel) -> t
     return gradient, np.block([[words, across], [across.T, curve.sum(axis=0)]])
 
 
-def fit_severity(labelled: DataFrame, words: int = 512, ridge: float = 0.3, rounds: int = 25) -> SeverityModel | None:
+def fit_severity(labelled: DataFrame, words: int = 512, ridge: float = 0.05, rounds: int = 25) -> SeverityModel | None:
     """A model of ``grade`` (0, 1, ...) given ``text``; None if no row has a grade above 0, or none has 0."""
     count = {r.grade: r.n for r in labelled.groupBy("grade").agg(F.count("*").alias("n")).collect()}
     if len(count) < 2 or 0 not in count:
