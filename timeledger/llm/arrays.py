@@ -12,12 +12,12 @@ BLOCK_BYTES = 4 << 20
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all rows (text or large binary) in one array, and where each row starts (and the last ends)."""
+    """The bytes of all rows (text or binary) in one array, and where each row starts (and the last ends)."""
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    large = pa.large_string() if pa.types.is_string(column.type) else column.type
-    _, offsets, data = column.cast(large).buffers()
-    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    large = column.cast(pa.large_string() if pa.types.is_string(column.type) else pa.large_binary())
+    _, offsets, data = large.buffers()
+    ends = np.frombuffer(offsets, np.int64)[large.offset : large.offset + len(large) + 1]
     if data is None or ends[-1] == ends[0]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
