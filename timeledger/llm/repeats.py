@@ -35,7 +35,7 @@ PIECES = "doc_id long, digest long, piece int, text binary"
 NO_ID = -(1 << 63)
 #: Windows in each run of the second step.
 STEP = 16
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: 64-bit words of the bit set that tells which anchors occur again.
 FILTER_WORDS = 1 << 17
 
@@ -77,13 +77,13 @@ def possibly_shared(runs: DataFrame) -> DataFrame:
 
 def compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The runs that are repeated as a whole, and one of each kind in groups with several kinds."""
-    kinds = runs.groupBy("core", "hull").agg(F.count("*").alias("rows"), F.min(F.struct(*PLACE)).alias("place"))
+    kinds = runs.groupBy("core", "hull").agg(F.count("*").alias("rows"), *(F.first(c).alias(c) for c in PLACE))
     kinds = write_and_reload(runs.sparkSession, kinds, "kinds")
     several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     again = kinds.where("rows > 1").select("core", "hull")
     return runs.join(again, ["core", "hull"], "left_semi").select(*TEXT, "first", "last"), kinds.join(
         several, "core", "left_semi"
-    ).select("place.*")
+    ).select(*PLACE)
 
 
 def flat_spans(spans: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:

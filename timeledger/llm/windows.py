@@ -17,14 +17,14 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size + 1, BASE, np.uint64)
     down = np.full(size + 1, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return np.cumprod(up, out=up), np.cumprod(down, out=down)
 
 
 class StringHashes:
     """64-bit hashes of any strings within ``data``, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = powers(1 << max(len(data), 1 << 22).bit_length())
+        up, self.down = powers(1 << max(len(data), 1 << 19).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=self.sums[1:])
 
