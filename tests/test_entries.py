@@ -20,30 +20,25 @@ def parse(spark, lines):
 
 
 def test_grammar_of_accepted_lines(spark):
-    # Made-up typed lines, one per grammar rule.
-    lines = [
-        "3", "1 2 i", "7 2 i test string", "7 2 i TEST STRING", '.87 i a really "fun" meeting?',
-        ".5 2 doing it right", '1 "no comment lol"', "1 onewordcomment", "0 2 i no entry", "0",
-    ]
-    got = [g[:4] for g in parse(spark, lines)]
-    assert got == [
-        (3.0, None, None, ""),
-        (1.0, 2, "i", ""),
-        (7.0, 2, "i", "test string"),
-        (7.0, 2, "i", "TEST STRING"),
-        (0.87, None, "i", 'a really "fun" meeting?'),
-        (0.5, 2, None, "doing it right"),
-        (1.0, None, None, '"no comment lol"'),
-        (1.0, None, None, "onewordcomment"),
-        (0.0, 2, "i", "no entry"),
-        (0.0, None, None, ""),
-    ]
+    cases = {
+        "2.25 3 d wrote release notes": (2.25, 3, "d", "wrote release notes"),
+        "6 4": (6.0, 4, None, ""),
+        "+4e-1 D": (0.4, None, "d", ""),
+        "5. 77 d": (5.0, None, None, "77 d"),
+        "1.5 d 3 calls, 2 mails": (1.5, None, "d", "3 calls, 2 mails"),
+        "0 3 D": (0.0, 3, "d", ""),
+    }
+    assert [g[:4] for g in parse(spark, [*cases])] == [*cases.values()]
 
 
 def test_rejected_lines_and_zero_hours(spark):
-    got = parse(spark, ["99", "-1", "nan", "hi", "e9", "0", "9", "inf"])
-    assert [g[4] for g in got] == ["too_long", "negative", "nan", "not_a_number", "not_a_number", None, None, "too_long"]
-    assert [g[5] for g in got] == [False, False, False, False, False, False, True, False]
+    cases = {
+        "12.5 3": "too_long", "+Infinity": "too_long", "-.5 d": "negative", "-NaN": "nan", "four 3 d": "not_a_number",
+        "8\n": "not_a_number", "8.99": None, "0.0 d": None,
+    }
+    got = parse(spark, [*cases])
+    assert [g[4] for g in got] == [*cases.values()]
+    assert [g[5] for g in got] == [False] * 6 + [True, False]
 
 
 def test_grammar_edge_cases(spark):
@@ -62,22 +57,22 @@ def test_empty_lines_give_no_entry(spark):
 
 
 def test_date_commands(spark):
-    lines = ["d", "1 a", "d 0", "2 b", "d -1", "3 c", "d -7", "4 e", "d 1984-06-17", "5 f",
-             "d 12", "6 g", "d not a date", "d 6/17/84", "d 2121-04-23", "7 h"]
-    rows = [(1, 1, i + 1, AS_OF, line) for i, line in enumerate(lines)]
-    dated = E.resolve_dates(E.distinct_lines(spark.createDataFrame(rows, ENTRY_LINES))).orderBy("seq").collect()
-    by_line = {r.seq: (r.is_date_line, r.entry_date, r.date_reject) for r in dated}
     today = AS_OF.date()
-    assert by_line[2][1] == today
-    assert by_line[4][1] == today
-    assert by_line[6][1] == today - dt.timedelta(days=1)
-    assert by_line[8][1] == today - dt.timedelta(days=7)
-    assert by_line[10][1] == dt.date(1984, 6, 17)
-    assert by_line[11][2] == "future_date"
-    assert by_line[13][2] == "invalid_date"
-    assert by_line[14][2] == "invalid_date"
-    assert by_line[15][2] == "future_date"
-    assert by_line[16][1] == dt.date(1984, 6, 17)
+    cases = [  # argument, the date in force after it, why it is refused
+        ("-30", dt.date(2024, 5, 13), None),
+        ("+3", dt.date(2024, 5, 13), "future_date"),
+        ("2024-02-29", dt.date(2024, 2, 29), None),
+        ("2023-02-29", dt.date(2024, 2, 29), "invalid_date"),
+        ("2024-06-13", dt.date(2024, 2, 29), "future_date"),
+        ("-700001", today - dt.timedelta(days=700001), None),
+        (str((dt.date.min - today).days), dt.date.min, None),
+        (str((dt.date.min - today).days - 1), dt.date.min, "invalid_date"),
+        ("yesterday", dt.date.min, "invalid_date"),
+        ("", today, None),
+    ]
+    rows = [(1, 1, i, AS_OF, f"date {arg}") for i, (arg, _, _) in enumerate(cases)]
+    dated = E.resolve_dates(E.distinct_lines(spark.createDataFrame(rows, ENTRY_LINES))).orderBy("seq").collect()
+    assert [(r.entry_date, r.date_reject) for r in dated] == [c[1:] for c in cases]
 
 
 def test_first_lines_use_their_own_day(spark):
@@ -96,13 +91,10 @@ def staged(spark, durations):
 @pytest.mark.parametrize(
     "durations,target,expected",
     [
-        ([2, 2], 5, [2.5, 2.5]),
-        ([2, 2], 4, [2, 2]),
-        ([2], 5, [5]),
-        ([3, 4], 6, [3 - 3 / 7, 4 - 4 / 7]),
-        ([1, 2, 3], 7, [7 / 6, 14 / 6, 3.5]),
-        ([4, 5, 6, 2], 17, [4, 5, 6, 2]),
-        ([], 39, []),
+        ([1.5, 0.5, 3], 10, [3, 1, 6]),
+        ([4, 4, 2], 5, [2, 2, 1]),
+        ([7.25], 7.25, [7.25]),
+        ([], 8, []),
     ],
 )
 def test_scaling(spark, durations, target, expected):
@@ -110,10 +102,10 @@ def test_scaling(spark, durations, target, expected):
     assert got == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("target", [0, -1, float("nan"), float("inf")])
+@pytest.mark.parametrize("target", [-7.5, 0.0, float("nan"), float("-inf")])
 def test_scaling_rejects_bad_targets(spark, target):
     with pytest.raises(ValueError):
-        E.scale_durations(staged(spark, [1.0, 2.0, 3.0]), target)
+        E.scale_durations(staged(spark, [8.0]), target)
 
 
 def test_defaults_and_names(spark):

@@ -2,12 +2,16 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from tests.fixtures import fact, ledger
 from timeledger.model import TIMESHEET_FILES
 from timeledger.operators import reports
+from timeledger.plans import jobs
 from timeledger.sources import exports, sinks
-from timeledger.sources.timesheets import RECORD_COLUMNS, read_timesheet_csv
+from timeledger.sources.timesheets import RECORD_COLUMNS, csv_records, read_timesheet_csv
 
 UPLOADED = dt.datetime(2024, 7, 1, 9, 0)
 
@@ -100,3 +104,15 @@ def test_reading_timesheet_folders_with_title_lines(spark):
         (11, 2, dt.date(2024, 6, 4), 2.0, "", None),
         (12, 1, dt.date(2024, 6, 5), 0.5, "y", None),
     ]
+
+
+def test_a_lone_carriage_return_is_text(spark):
+    content = "6/3/2024,1,Task,Mode,left\rright\r\n6/4/2024,2,Task,Mode,x\n"
+    rows = spark.createDataFrame([(content,)], "content string").select(csv_records(F.col("content"))).first()[0]
+    assert rows == ["6/3/2024,1,Task,Mode,left\rright", "6/4/2024,2,Task,Mode,x"]
+
+
+def test_export_of_an_empty_ledger(spark, small_dir, monkeypatch):
+    load = jobs.load_ledger
+    monkeypatch.setattr(jobs, "load_ledger", lambda *args: replace(load(*args), time_log=load(*args).time_log.where("false")))
+    assert jobs.export_csv(spark, small_dir).collect() == []

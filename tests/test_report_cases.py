@@ -9,11 +9,11 @@ from timeledger.operators import reports
 TASKS = [(0, "i", "Incidental"), (1, "d", "Default Task"), (2, "a", "Project A"), (3, "b", "Project B")]
 
 
-def test_week_boundaries(spark):
-    days = ["2020-07-01", "2020-08-02", "2020-08-03", "2020-08-05", "2020-08-07", "2020-08-09", "2020-08-10", "2020-09-11"]
-    led = ledger(spark, [fact(1, i + 1, d, 1.0, task_id=0) for i, d in enumerate(days)])
-    rows = reports.task_totals(led, on=dt.date(2020, 8, 6)).collect()
-    assert [(r.week_start, r.hours, r.week_hours) for r in rows] == [(dt.date(2020, 8, 3), 4.0, 4.0)]
+def test_a_week_is_monday_to_sunday(spark):
+    hours = {"2024-03-10": 1.0, "2024-03-11": 2.0, "2024-03-17": 4.0, "2024-03-18": 8.0}
+    led = ledger(spark, [fact(1, i, day, h, task_id=0) for i, (day, h) in enumerate(hours.items())])
+    [row] = reports.task_totals(led, on=dt.date(2024, 3, 14)).collect()
+    assert (row.week_start, row.hours, row.week_hours) == (dt.date(2024, 3, 11), 6.0, 6.0)
 
 
 def test_reallocation_spreads_overhead(spark):
@@ -82,12 +82,12 @@ def test_deep_work_windows(spark):
     [row] = reports.deep_work(empty, Policy(), as_of).collect()
     assert (row.total_hours, row.recent_hours, row.goal_met) == (0.0, 0.0, False)
     led = ledger(spark, [
-        fact(1, 1, "1984-06-17", 11.53), fact(1, 2, as_of.isoformat(), 8.0),
-        fact(1, 3, (as_of - dt.timedelta(days=365)).isoformat(), 1.0),
-        fact(1, 4, (as_of - dt.timedelta(days=366)).isoformat(), 100.0),
+        fact(1, 1, "2019-02-01", 40.25), fact(1, 2, as_of.isoformat(), 3.5),
+        fact(1, 3, (as_of - dt.timedelta(days=365)).isoformat(), 2.0),
+        fact(1, 4, (as_of - dt.timedelta(days=366)).isoformat(), 7.0),
     ])
-    [row] = reports.deep_work(led, Policy(deep_work_goal_hours=9.0), as_of).collect()
-    assert row.total_hours == 120.53 and row.recent_hours == 9.0 and row.goal_met
+    [row] = reports.deep_work(led, Policy(deep_work_goal_hours=5.5), as_of).collect()
+    assert row.total_hours == 52.75 and row.recent_hours == 5.5 and row.goal_met
 
 
 def test_daily_log_positions_and_empty_days(spark):

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The special floating-point words, in any case, with an optional sign.
-SPECIAL_NUMBER_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+SPECIAL_NUMBER_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # An integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The characters Python's str.strip() removes: ASCII white space, the four
 # information separators and the Unicode space and line separators.
 WHITESPACE_CLASS = (
@@ -35,8 +35,9 @@ def parse_number(text) -> Column:
     ``nan``, ``inf`` and ``infinity`` (any case, optional sign) are numbers.
     """
     t = _col(text)
-    ok = t.rlike(NUMBER_PATTERN) | t.rlike(SPECIAL_NUMBER_PATTERN)
-    return F.when(ok, t.try_cast("double"))
+    infinite = F.when(t.startswith("-"), float("-inf")).otherwise(float("inf"))
+    special = F.when(F.lower(t).endswith("nan"), float("nan")).otherwise(infinite)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")).when(t.rlike(SPECIAL_NUMBER_PATTERN), special)
 
 
 def parse_finite_number(text) -> Column:

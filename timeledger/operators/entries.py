@@ -17,14 +17,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeledger.functions import parse_integer, parse_number, strip_whitespace
+from timeledger.functions import INTEGER_PATTERN, parse_integer, parse_number, strip_whitespace
 from timeledger.model import Policy
 
 DATE_COMMANDS = ("d", "date")
 # ISO calendar date, four-digit year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Day offsets further back than this are not representable dates.
-OLDEST_OFFSET = -700000
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+FIRST_DATE = "0001-01-01"
 
 
 def distinct_lines(entry_lines: DataFrame) -> DataFrame:
@@ -54,16 +53,17 @@ def resolve_dates(lines: DataFrame) -> DataFrame:
     is_date = F.coalesce(command.isin(*DATE_COMMANDS), F.lit(False))
     offset = parse_integer(arg)
     iso = F.when(arg.rlike(ISO_DATE_PATTERN), F.try_to_date(arg, "yyyy-MM-dd"))
-    is_int = arg.rlike(r"^[+-]?[0-9]+$")
+    is_int = arg.rlike(INTEGER_PATTERN)
+    is_past = is_int & (offset <= 0) & (offset >= F.date_diff(F.lit(FIRST_DATE).cast("date"), today))
     target = (
         F.when(arg == "", today)
-        .when(is_int & (offset <= 0) & (offset >= OLDEST_OFFSET), F.date_add(today, offset.cast("int")))
+        .when(is_past, F.date_add(today, offset.cast("int")))
         .when(~is_int, iso)
     )
     reject = (
         F.when(arg == "", F.lit(None).cast("string"))
         .when(is_int & (offset.isNull() | (offset > 0)) & ~arg.startswith("-"), F.lit("future_date"))
-        .when(is_int & (offset <= 0) & (offset >= OLDEST_OFFSET), F.lit(None).cast("string"))
+        .when(is_past, F.lit(None).cast("string"))
         .when(is_int, F.lit("invalid_date"))
         .when(iso.isNull(), F.lit("invalid_date"))
         .when(iso > today, F.lit("future_date"))

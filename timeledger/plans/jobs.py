@@ -199,7 +199,8 @@ def ingest_timesheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     path = sinks.fresh_path(spark, "csv_export")
-    exports.export_csv(reports.denormalize_log(load_ledger(spark, folder)), path)
+    if not exports.export_csv(reports.denormalize_log(load_ledger(spark, folder)), path):
+        return spark.createDataFrame([], exports.EXPORTED)
     return exports.read_back_csv_export(spark, path)
 
 

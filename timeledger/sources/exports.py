@@ -49,6 +49,10 @@ def export_csv(denormalized: DataFrame, path: str) -> int:
     return count
 
 
+#: What ``read_back_csv_export`` returns.
+EXPORTED = "owner_id long, date string, duration string, task string, category string, comment string"
+
+
 def read_back_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The records of an export read back as text (header skipped), with ``owner_id``."""
     raw = timesheet_records(read_timesheet_folder(spark, path), skip_rows=1)

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a private one is set only when none is configured."""
+    """The session's checkpoint directory; a single machine gets a private one if none is configured."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -25,6 +25,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="timeledger-")
     log.warning("spark.checkpoint.dir is not set; using %s", private)
     spark.sparkContext.setCheckpointDir(private)
