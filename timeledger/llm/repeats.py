@@ -75,15 +75,18 @@ def possibly_shared(runs: DataFrame) -> DataFrame:
     return marked.where(f"bits & {bit} != 0").drop("word", "bits")
 
 
+def repeated_runs(runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The runs whose whole span occurs again."""
+    again = kinds.where("rows > 1").select("core", "hull")
+    return runs.join(again, ["core", "hull"], "left_semi").select(*TEXT, "first", "last")
+
+
 def compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The runs that are repeated as a whole, and one of each kind in groups with several kinds."""
     kinds = runs.groupBy("core", "hull").agg(F.count("*").alias("rows"), *(F.first(c).alias(c) for c in PLACE))
     kinds = write_and_reload(runs.sparkSession, kinds, "kinds")
     several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    again = kinds.where("rows > 1").select("core", "hull")
-    return runs.join(again, ["core", "hull"], "left_semi").select(*TEXT, "first", "last"), kinds.join(
-        several, "core", "left_semi"
-    ).select(*PLACE)
+    return repeated_runs(runs, kinds), kinds.join(several, "core", "left_semi").select(*PLACE)
 
 
 def flat_spans(spans: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -131,7 +134,8 @@ def shorter_runs(pieces: DataFrame, places: DataFrame, width: int, step: int) ->
                 piece = part.column("piece").to_numpy()[row]
                 shift = offsets[row] - piece
                 core = hashes.of(high + shift, high + shift - step + 1 + width)
-                hull = hashes.of(first + shift, last + shift + width)
+                # A single window is its own span.
+                hull = hashes.of(first + shift, last + shift + width) if step > 1 else np.zeros(len(first), int)
                 ids = (part.column(c).take(pa.array(row)) for c in TEXT)
                 yield record(RUNS, *ids, piece, anchor, first, last, core, hull)
 
@@ -150,17 +154,16 @@ def cut_out(docs: DataFrame, width: int, keep: list[str]) -> DataFrame:
         F.struct(*keep).alias("row"),
     )
     texts = with_row.drop("row")
-    runs = write_and_reload(spark, first_runs(texts, width), "runs")
-    runs = write_and_reload(spark, possibly_shared(runs), "shared")
+    # Hashing the texts twice is cheaper than storing the runs of all of them.
+    runs = write_and_reload(spark, possibly_shared(first_runs(texts, width)), "runs")
     repeated, places = compare(runs)
     places = write_and_reload(spark, places.withColumn("piece", F.col("first")), "places")
     pieces = write_and_reload(spark, cut_pieces(texts, places, width), "pieces")
-    found = [repeated]
-    for step in (STEP, 1):
-        runs = write_and_reload(spark, shorter_runs(pieces, places, width, step), "runs")
-        repeated, places = compare(runs)
-        found.append(repeated)
-    ranges = found[0].union(found[1]).union(found[2])
+    runs = write_and_reload(spark, shorter_runs(pieces, places, width, STEP), "runs")
+    parts, places = compare(runs)
+    windows = write_and_reload(spark, shorter_runs(pieces, places, width, 1), "windows")
+    windows = repeated_runs(windows, windows.groupBy("core", "hull").agg(F.count("*").alias("rows")))
+    ranges = repeated.union(parts).union(windows)
 
     def remove(batches):
         for batch in batches:
