@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from tests.compare import assert_same_rows, spark_rows
 from tests.fixtures import dims
 from timeledger.model import TIMER_EVENTS
@@ -35,12 +37,35 @@ def made_up_events():
     return rows
 
 
-def test_stream_equals_batch_across_restarts(spark):
+def batch_rows(events, cats, tasks):
+    distinct = TM.distinct_events(events)
+    return spark_rows(TM.close_timers(TM.pair_timers(distinct), distinct, cats, tasks), stream.ENTRY_COLUMNS)
+
+
+@pytest.mark.parametrize("days", [30, 1])
+def test_stream_equals_batch_across_restarts(spark, days):
+    """With one day of lateness, most owners have events that come later than that."""
     cats, tasks = dims(spark)
     events = spark.createDataFrame(made_up_events(), TIMER_EVENTS)
     run_dir = sinks.fresh_path(spark, "stream-test")
-    streamed = stream.replay_timer_events(spark, events, run_dir, cats, tasks, increments=3, allowed_lateness="30 days")
-    distinct = TM.distinct_events(events)
-    batch = TM.close_timers(TM.pair_timers(distinct), distinct, cats, tasks)
-    cols = stream.ENTRY_COLUMNS
-    assert_same_rows(spark_rows(streamed, cols), spark_rows(batch, cols))
+    streamed = stream.replay_timer_events(
+        spark, events, run_dir, cats, tasks, increments=3, allowed_lateness=dt.timedelta(days=days)
+    )
+    assert_same_rows(spark_rows(streamed, stream.ENTRY_COLUMNS), batch_rows(events, cats, tasks))
+
+
+def test_resuming_after_a_read_repeats_nothing(spark):
+    cats, tasks = dims(spark)
+    at = lambda day: T0 + dt.timedelta(days=day)
+    first = [(1, 1, at(0), "start", None), (1, 2, at(1), "stop", None), (2, 3, at(0), "start", None), (2, 4, at(400), "start", None)]
+    # Owner 2's stop comes over a year late and closes the timer that was open then.
+    second = [(1, 5, at(200), "start", None), (1, 6, at(201), "stop", None), (2, 7, at(2), "stop", None)]
+    run_dir = sinks.fresh_path(spark, "stream-test")
+    source, output, checkpoint = (f"{run_dir}/{name}" for name in ("source", "entries", "checkpoint"))
+    found = []
+    for rows in (first, second):
+        spark.createDataFrame(rows, TIMER_EVENTS).write.mode("append").parquet(source)
+        stream.start_timer_stream(spark, source, output, checkpoint, cats, tasks).awaitTermination()
+        entries = stream.read_timer_entries(spark, source, output, checkpoint, cats, tasks)
+        found.append(sorted((r.start_seq, r.stop_seq) for r in entries.collect()))
+    assert found == [[(1, 2)], [(1, 2), (3, 7), (5, 6)]]

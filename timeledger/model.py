@@ -8,6 +8,8 @@ shared by all owners and keyed by ``id``.
 
 from __future__ import annotations
 
+import getpass
+import platform
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +131,15 @@ class Policy:
         return replace(self, **changes)
 
 
+@dataclass(frozen=True)
+class Origin:
+    """What makes new sessions: the program's version, its user and the platform it runs on."""
+
+    app_version: str | None = None
+    user: str = field(default_factory=getpass.getuser)
+    platform: str = field(default_factory=platform.system)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The four ledger tables as DataFrames."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.functions.numbering import number_rows
-from timeledger.model import Ledger, Policy
+from timeledger.model import Ledger, Origin, Policy
 from timeledger.operators import calendar as C
 from timeledger.operators import ledger as L
 from timeledger.operators.entries import resolve_keys
@@ -41,6 +41,7 @@ def ingest_calendar(
     policy: Policy = Policy(),
     on=None,
     materialize=keep_lazy,
+    origin: Origin = Origin(),
 ) -> CalendarImport:
     """Commit accepted calendar entries as new facts, one session per owner-day."""
     applied = materialize(staged_calendar(appointments, overrides, ledger, policy, on), "calendar_entries")
@@ -53,9 +54,7 @@ def ingest_calendar(
         base="_base",
     ).select(
         "owner_id", "id", "date",
-        F.lit(None).cast("string").alias("app_version"),
-        F.lit(None).cast("string").alias("user"),
-        F.lit(None).cast("string").alias("platform"),
+        *L.origin_columns(origin),
         "ts",
         F.lit("user").alias("input_type"),
     ), "new_sessions")

@@ -13,14 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.model import Policy, load_ledger, read_table
+from timeledger.model import Ledger, Origin, Policy, load_ledger, read_table
 from timeledger.operators import calendar as calendar_ops
+from timeledger.operators import codes
 from timeledger.operators import entries as entry_ops
+from timeledger.operators import history
 from timeledger.operators import ledger as ledger_ops
 from timeledger.operators import reconcile as reconcile_ops
 from timeledger.operators import reports
 from timeledger.operators import timers as timer_ops
 from timeledger.plans import calendar as calendar_plan
+from timeledger.plans import load as load_plan
 from timeledger.plans import reconcile as reconcile_plan
 from timeledger.plans import timers as timer_plan
 from timeledger.plans import timesheets as sheets
@@ -37,6 +40,10 @@ CURSOR_DATE = dt.date(2024, 6, 12)
 # The reporting date of the deep-work report when none is given: the last
 # day of the ledger's activity year.
 REPORT_DATE = dt.date(2024, 12, 31)
+# The last day of the ledger's last full week, up to which missing timecards are listed.
+LAST_FULL_WEEK = dt.date(2024, 12, 29)
+# What the sessions of a full load say about who made them.
+LOADER = Origin(app_version="0.10.0", user="ledger-load", platform="linux")
 
 
 def weekly_timecard(spark: SparkSession, folder: str, on=None) -> DataFrame:
@@ -81,6 +88,28 @@ def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ledger_orphans(load_ledger(spark, folder))
 
 
+def weekly_timecard_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.weekly_timecard_history(weekly_timecard(spark, folder))
+
+
+def unreported_weeks(spark: SparkSession, folder: str, as_of=LAST_FULL_WEEK) -> DataFrame:
+    return history.unreported_weeks(load_ledger(spark, folder), as_of)
+
+
+def planned_vs_logged(spark: SparkSession, folder: str) -> DataFrame:
+    return history.planned_vs_logged(calendar_to_entries(spark, folder), load_ledger(spark, folder))
+
+
+def restated_timecards(spark: SparkSession, folder: str) -> DataFrame:
+    return history.restated_timecards(load_ledger(spark, folder))
+
+
+def merge_duplicate_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with one task per name is written whole; returns its time_log."""
+    stored, _ = sinks.save_ledger(spark, codes.merge_duplicate_tasks(load_ledger(spark, folder)))
+    return stored.time_log
+
+
 # ---------------------------------------------------------------- typed lines
 
 
@@ -136,24 +165,27 @@ def batch_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The new sessions are appended to ``sessions`` as a new stored part."""
+    """The new sessions; ``sessions`` with them is written whole to a fresh folder."""
     ledger, lines = _typed_lines(spark, folder)
     stored = sinks.write_and_reload(
         spark,
         ledger_ops.record_sessions(ledger.sessions, lines.batches.where("kept"), "user"),
         "new_sessions",
     )
+    sinks.write_table(ledger_ops.append_sessions(ledger.sessions, stored), sinks.fresh_path(spark, "sessions"))
     return stored.select("owner_id", "id", "batch_id", "ts", "input_type")
 
 
 def ingest_typed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """New facts and sessions are stored as new parts; returns the next time_log version."""
+    """The next ledger is written whole, beside the record of committed batches; returns its time_log."""
     ledger = load_ledger(spark, folder)
     result = typed.ingest_typed_lines(
         read_table(spark, folder, "entry_lines"), ledger, materialize=sinks.store_in(spark)
     )
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_lines"))
-    return result.time_log
+    stored, path = sinks.save_ledger(spark, ledger.with_(time_log=result.time_log, sessions=result.sessions))
+    sinks.write_table(result.committed, f"{path}/committed_batches.parquet")
+    return stored.time_log
 
 
 def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +226,8 @@ def ingest_timesheets(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "timesheet_files"), ledger, materialize=sinks.store_in(spark)
     )
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_records"))
-    return result.time_log
+    stored, _ = sinks.save_ledger(spark, Ledger(result.time_log, result.categories, result.tasks, result.sessions))
+    return stored.time_log
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,12 +285,14 @@ def calendar_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
     result = calendar_plan.ingest_calendar(
         read_table(spark, folder, "appointments"), read_table(spark, folder, "overrides"),
-        load_ledger(spark, folder), CALENDAR_POLICY, materialize=sinks.store_in(spark),
+        ledger, CALENDAR_POLICY, materialize=sinks.store_in(spark),
     )
     sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_replies"))
-    return result.time_log
+    stored, _ = sinks.save_ledger(spark, ledger.with_(time_log=result.time_log, sessions=result.sessions))
+    return stored.time_log
 
 
 # --------------------------------------------------------------------- timers
@@ -296,10 +331,31 @@ def cancel_timers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = load_ledger(spark, folder)
     result = timer_plan.ingest_timer_events(
-        read_table(spark, folder, "timer_events"), load_ledger(spark, folder), materialize=sinks.store_in(spark)
+        read_table(spark, folder, "timer_events"), ledger, materialize=sinks.store_in(spark)
+    )
+    stored, _ = sinks.save_ledger(spark, ledger.with_(time_log=result.time_log, sessions=result.sessions))
+    return stored.time_log
+
+
+# ------------------------------------------------------------ all that arrived
+
+
+def load_arrivals(spark: SparkSession, folder: str, origin: Origin = LOADER) -> DataFrame:
+    """Commit typed lines, timesheets, calendar events and timers; returns the sessions made, with their facts and hours."""
+    loaded = load_plan.load_arrivals(
+        load_ledger(spark, folder),
+        {name: read_table(spark, folder, name) for name in load_plan.ARRIVALS},
+        CALENDAR_POLICY,
+        materialize=sinks.store_in(spark),
+        origin=origin,
     )
-    return result.time_log
+    for name, rejects in loaded.rejects.items():
+        sinks.write_table(rejects, sinks.fresh_path(spark, f"rejected_{name}"))
+    _, path = sinks.save_ledger(spark, loaded.ledger)
+    sinks.write_table(loaded.committed, f"{path}/committed_batches.parquet")
+    return loaded.sessions_made
 
 
 # ------------------------------------------------------------------ replicas

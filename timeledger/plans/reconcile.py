@@ -24,22 +24,25 @@ class Reconciled:
 def reconcile_replica(spark: SparkSession, master: Ledger, replica: Ledger, lookback: int | None = None) -> Reconciled:
     """Merge ``replica`` into ``master`` and write both new snapshots.
 
-    The conflicts are stored first (and reused, so they are found once).
-    The copied facts, sessions and tasks are then written as new parts of
-    the master's tables, and only after that the pruned replica, so an
-    interruption never loses a fact.  The merged tables are the master's
-    existing files plus those parts.
+    The conflicts are stored first (and reused, so they are found once), with
+    their number per table.  The merged master is then written whole, and only
+    after that the pruned replica, so an interruption never loses a fact.
+    ``paths`` names the folders of ``conflicts``, ``conflict_summary``,
+    ``ledger`` (the merged master) and ``replica_time_log``.
     """
     paths = {}
     paths["conflicts"] = sinks.write_table(R.find_conflicts(master, replica, lookback), sinks.fresh_path(spark, "conflicts"))
     conflicts = spark.read.parquet(paths["conflicts"])
+    paths["conflict_summary"] = sinks.write_table(R.conflict_summary(conflicts), sinks.fresh_path(spark, "conflict_summary"))
     merged = R.merge_replica(master, replica, conflicts)
     parts = {}
     for name, df in (("copied_facts", merged.copied_facts), ("copied_sessions", merged.new_sessions),
                      ("copied_tasks", merged.new_tasks)):
-        paths[name] = sinks.write_table(df, sinks.fresh_path(spark, name))
-        parts[name] = spark.read.parquet(paths[name])
-    stored = R.assemble_merge(master, parts["copied_facts"], parts["copied_sessions"], parts["copied_tasks"], conflicts)
+        parts[name] = sinks.write_and_reload(spark, df, name)
+    merged = R.assemble_merge(master, parts["copied_facts"], parts["copied_sessions"], parts["copied_tasks"], conflicts)
+    stored, paths["ledger"] = sinks.save_ledger(
+        spark, master.with_(time_log=merged.time_log, sessions=merged.sessions, tasks=merged.tasks)
+    )
     paths["replica_time_log"] = sinks.write_table(
         R.prune_replica(replica, parts["copied_facts"]), sinks.fresh_path(spark, "replica_time_log")
     )

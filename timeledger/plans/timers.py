@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.functions.numbering import number_rows
-from timeledger.model import Ledger, Policy
+from timeledger.model import Ledger, Origin, Policy
 from timeledger.operators import ledger as L
 from timeledger.operators import timers as TM
 from timeledger.operators.entries import resolve_keys
@@ -25,7 +25,7 @@ class TimerImport:
 
 
 def ingest_timer_events(
-    timer_events: DataFrame, ledger: Ledger, policy: Policy = Policy(), materialize=keep_lazy
+    timer_events: DataFrame, ledger: Ledger, policy: Policy = Policy(), materialize=keep_lazy, origin: Origin = Origin()
 ) -> TimerImport:
     """Finished timers become facts; starts left open become zero-hour open timers.
 
@@ -61,9 +61,7 @@ def ingest_timer_events(
     )
     new_sessions = ranked.select(
         "owner_id", F.col("session_id").alias("id"),
-        F.lit(None).cast("string").alias("app_version"),
-        F.lit(None).cast("string").alias("user"),
-        F.lit(None).cast("string").alias("platform"),
+        *L.origin_columns(origin),
         F.col("_ts").alias("ts"),
         F.lit("command").alias("input_type"),
     )

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timeledger.model import SCHEMAS, Ledger, load_ledger
+
 log = logging.getLogger(__name__)
 
 
@@ -53,6 +55,19 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def save_ledger(spark: SparkSession, ledger: Ledger) -> tuple[Ledger, str]:
+    """Write all tables of ``ledger`` whole to one fresh folder; returns the stored ledger and the folder.
+
+    The folder can be read with :func:`timeledger.model.load_ledger`.  The facts are
+    written last, so a ledger that has them is complete.
+    """
+    folder = fresh_path(spark, "ledger")
+    for name in ("categories", "tasks", "sessions", "time_log"):
+        write_table(getattr(ledger, name).select(*SCHEMAS[name].names), f"{folder}/{name}.parquet")
+    log.info("ledger written to %s", folder)
+    return load_ledger(spark, folder), folder
+
+
 def keep_lazy(df: DataFrame, name: str) -> DataFrame:
     """A materialisation hook that keeps the plan lazy (nothing is written)."""
     return df

@@ -1,7 +1,7 @@
 """The per-owner timer state machine run inside ``applyInPandasWithState``.
 
-State per owner: the stack of open timers, the events not yet settled (newer
-than the event-time watermark, so an earlier event may still arrive), and the
+State per owner: the stack of open timers, the events not yet settled (so close
+to the owner's newest one that an earlier event may still arrive), and the
 ``(ts, seq)`` of the last settled event.  Settled events are applied to the
 stack in ``(ts, seq)`` order: a start is pushed, a stop or cancel pops the
 newest open timer (a stop emits the pair), and one with nothing open is
@@ -21,11 +21,11 @@ STATE_SCHEMA = (
     "frontier_ts timestamp_ntz, frontier_seq long"
 )
 OUTPUT_SCHEMA = (
-    "status string, owner_id long, start_seq long, stop_seq long, start_ts timestamp_ntz, end_ts timestamp_ntz, "
+    "owner_id long, start_seq long, stop_seq long, start_ts timestamp_ntz, end_ts timestamp_ntz, "
     "_c0 int, _t0 string, _m0 string, _c1 int, _t1 string, _m1 string"
 )
 OUTPUT_COLUMNS = [
-    "status", "owner_id", "start_seq", "stop_seq", "start_ts", "end_ts", "_c0", "_t0", "_m0", "_c1", "_t1", "_m1",
+    "owner_id", "start_seq", "stop_seq", "start_ts", "end_ts", "_c0", "_t0", "_m0", "_c1", "_t1", "_m1",
 ]
 
 
@@ -87,7 +87,7 @@ def settle(owner_id: int, stack: list, pending: list, horizon) -> tuple[list, li
         opened = stack.pop()
         if event["action"] == "stop":
             out.append({
-                "status": "entry", "owner_id": owner_id,
+                "owner_id": owner_id,
                 "start_seq": opened["seq"], "stop_seq": event["seq"],
                 "start_ts": opened["ts"], "end_ts": event["ts"],
                 "_c0": opened["category"], "_t0": opened["task"], "_m0": opened["comment"],
@@ -112,19 +112,18 @@ def _frame(rows: list) -> pd.DataFrame:
     return frame
 
 
-def timer_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One owner's micro-batch (or event-time timeout) of the timer stream."""
-    owner_id = int(key[0])
-    if state.exists:
-        stack_rows, pending_rows, frontier_ts, frontier_seq = state.get
-        stack = _rows(stack_rows)
-        pending = _rows(pending_rows)
-        frontier = None if frontier_ts is None else (pd.Timestamp(frontier_ts), int(frontier_seq))
-    else:
+def timer_step(lateness: pd.Timedelta):
+    """The state function: events settle once the owner has an event that is ``lateness`` newer."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        owner_id = _none(key[0])
         stack, pending, frontier = [], [], None
-    out = []
-    if not state.hasTimedOut:
+        if state.exists:
+            stack_rows, pending_rows, frontier_ts, frontier_seq = state.get
+            stack, pending = _rows(stack_rows), _rows(pending_rows)
+            frontier = None if frontier_ts is None else (pd.Timestamp(frontier_ts), int(frontier_seq))
         known = {int(e["seq"]) for e in pending}
+        out = []
         for frame in batches:
             for rec in frame[EVENT_FIELDS].to_dict("records"):
                 event = {k: _none(v) for k, v in rec.items()}
@@ -132,28 +131,25 @@ def timer_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
                 if event["seq"] in known:
                     continue
                 if frontier is not None and _key(event) <= frontier:
-                    out.append({"status": "late", "owner_id": owner_id, "stop_seq": event["seq"],
-                                "end_ts": event["ts"]})
+                    out.append({"owner_id": owner_id, "stop_seq": event["seq"], "end_ts": event["ts"]})
                     continue
                 known.add(event["seq"])
                 pending.append(event)
-    watermark_ms = state.getCurrentWatermarkMs()
-    horizon = pd.Timestamp(watermark_ms, unit="ms") if watermark_ms and watermark_ms > 0 else pd.Timestamp.min
-    stack, pending, emitted, last = settle(owner_id, stack, pending, horizon)
-    out.extend(emitted)
-    if last is not None:
-        frontier = last
-    state.update((
-        [_stored(e, ("seq", "ts", "category", "task", "comment")) for e in stack],
-        [_stored(e, EVENT_FIELDS) for e in pending],
-        None if frontier is None else frontier[0].to_pydatetime(),
-        None if frontier is None else frontier[1],
-    ))
-    if pending:
-        earliest = min(pd.Timestamp(e["ts"]) for e in pending)
-        state.setTimeoutTimestamp(int(earliest.value // 1_000_000) + 1)
-    if out:
-        yield _frame(out)
+        if pending:
+            horizon = max(pd.Timestamp(e["ts"]) for e in pending) - lateness
+            stack, pending, emitted, last = settle(owner_id, stack, pending, horizon)
+            out.extend(emitted)
+            frontier = last or frontier
+        state.update((
+            [_stored(e, ("seq", "ts", "category", "task", "comment")) for e in stack],
+            [_stored(e, EVENT_FIELDS) for e in pending],
+            None if frontier is None else frontier[0].to_pydatetime(),
+            None if frontier is None else frontier[1],
+        ))
+        if out:
+            yield _frame(out)
+
+    return step
 
 
 def flush_owner(owner_id: int, stack_rows, pending_rows) -> list:
@@ -169,6 +165,6 @@ def flush_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for rec in frame.to_dict("records"):
-            rows.extend(flush_owner(int(rec["owner_id"]), rec["stack"], rec["pending"]))
+            rows.extend(flush_owner(_none(rec["owner_id"]), rec["stack"], rec["pending"]))
         if rows:
             yield _frame(rows)

@@ -1,39 +1,42 @@
-"""Timer events as a stream: finished entries emitted once, across restarts.
-
-Events are read with their declared schema, de-duplicated by ``seq`` within
-the watermark, parsed by the entry grammar (stream-static joins with the
-keyed dimension rows) and paired per owner by
-:func:`timeledger.streaming.timer_state.timer_step`.  An event is applied
-only once the event-time watermark (the latest event time minus
-``allowed_lateness``) has passed it, so late arrivals still pair in
-``(ts, seq)`` order; events arriving later than that are dropped by Spark's
-watermark.  Finished entries go to a Parquet file sink, which with the
+"""Timer events as a stream: finished entries emitted once, across restarts and late arrivals.
+
+Events are read with their declared schema, parsed by the entry grammar (stream-static
+joins with the keyed dimension rows) and paired per owner by
+:func:`timeledger.streaming.timer_state.timer_step`.  An event is applied only once its
+owner has another that is ``allowed_lateness`` newer, so late arrivals still pair in
+``(ts, seq)`` order.  Finished entries go to a Parquet file sink, which with the
 checkpoint is exactly-once.  Open timers never expire.
 
-When the input is complete (a replay or a backfill), :func:`finish_timer_stream`
-settles the events still held back, read from the checkpointed state, and
-appends their entries; the stream must not be resumed after that.
+No event is lost for coming later than that.  The sink records it (a row without
+``start_seq``), and :func:`read_timer_entries` pairs all events of its owner anew.  That
+function also adds the entries of the events still held back, as the checkpoint has them
+at the time, so it can be called at any time and the stream resumed after it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from timeledger.model import TIMER_EVENTS, Policy
-from timeledger.operators.timers import finish_pairs, parse_timer_args
+from timeledger.operators.timers import close_timers, distinct_events, finish_pairs, pair_timers, parse_timer_args
 from timeledger.streaming import timer_state
 
 # The state machine is shipped to executors by value, so they need only
 # pandas, not this package, on their Python path.
 cloudpickle.register_pickle_by_value(timer_state)
 
-ENTRY_COLUMNS = [
-    "owner_id", "start_seq", "stop_seq", "start_ts", "end_ts", "date", "duration", "category", "task", "comment",
-]
-DEFAULT_LATENESS = "90 days"
+ENTRIES = (
+    "owner_id long, start_seq long, stop_seq long, start_ts timestamp_ntz, end_ts timestamp_ntz, date date, "
+    "duration double, category int, task string, comment string"
+)
+ENTRY_COLUMNS = [c.split()[0] for c in ENTRIES.split(", ")]
+DEFAULT_LATENESS = dt.timedelta(days=7)
 
 
 def timer_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,30 +48,19 @@ def timer_event_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def timer_pairs_stream(
-    events: DataFrame, categories: DataFrame, tasks: DataFrame, allowed_lateness: str = DEFAULT_LATENESS
+    events: DataFrame, categories: DataFrame, tasks: DataFrame, allowed_lateness: dt.timedelta = DEFAULT_LATENESS
 ) -> DataFrame:
-    """Start-stop pairs (and late events) emitted by the per-owner state machine."""
-    timed = (
-        events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-        .withWatermark("_event_time", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    parsed = parse_timer_args(timed, categories, tasks).select(
-        "owner_id", "_event_time", *timer_state.EVENT_FIELDS
-    )
+    """Start-stop pairs, and late events without a start, emitted by the per-owner state machine."""
+    parsed = parse_timer_args(events, categories, tasks).select("owner_id", *timer_state.EVENT_FIELDS)
     return parsed.groupBy("owner_id").applyInPandasWithState(
-        timer_state.timer_step,
+        timer_state.timer_step(pd.Timedelta(allowed_lateness)),
         timer_state.OUTPUT_SCHEMA,
         timer_state.STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 
-def entries_of(pairs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    return finish_pairs(pairs.where(F.col("status") == "entry"), policy).select(*ENTRY_COLUMNS)
-
-
 def start_timer_stream(
     spark: SparkSession,
     source: str,
@@ -77,19 +69,15 @@ def start_timer_stream(
     categories: DataFrame,
     tasks: DataFrame,
     policy: Policy = Policy(),
-    allowed_lateness: str = DEFAULT_LATENESS,
+    allowed_lateness: dt.timedelta = DEFAULT_LATENESS,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the stream from ``source`` appending finished entries under ``output``.
-
-    The stream's file sink is ``{output}/stream``; read the entries with
-    :func:`read_timer_entries`.
-    """
+    """Start the stream from ``source`` appending to ``output``; read the entries with :func:`read_timer_entries`."""
     pairs = timer_pairs_stream(timer_event_stream(spark, source), categories, tasks, allowed_lateness)
     writer = (
-        entries_of(pairs, policy).writeStream.format("parquet")
-        .option("path", f"{output}/stream")
+        finish_pairs(pairs, policy).writeStream.format("parquet")
+        .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -100,34 +88,33 @@ def start_timer_stream(
     return writer.start()
 
 
-def finish_timer_stream(spark: SparkSession, checkpoint: str, output: str, policy: Policy = Policy()) -> int:
-    """End of input: append the entries of every event still held back in the state.
-
-    Reads the stateful operator's state from ``checkpoint`` with Spark's
-    state data source; owners are spread over tasks by the state's own
-    partitioning.  Returns the number of entries appended.
-    """
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    [pairing] = operators.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").collect()
-    state = spark.read.format("statestore").option("operatorId", pairing["operatorId"]).load(checkpoint).select(
+def held_back_entries(spark: SparkSession, checkpoint: str, policy: Policy = Policy()) -> DataFrame:
+    """Entries of the events that the stream has read but not settled, from its checkpointed state."""
+    state = spark.read.format("statestore").load(checkpoint).select(
         F.col("key.owner_id").alias("owner_id"),
         F.col("value.groupState.stack").alias("stack"),
         F.col("value.groupState.pending").alias("pending"),
     )
     pairs = state.where(F.size("pending") > 0).mapInPandas(timer_state.flush_groups, timer_state.OUTPUT_SCHEMA)
-    path = f"{output}/tail"
-    entries_of(pairs, policy).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).count()
+    return finish_pairs(pairs, policy)
 
 
-def read_timer_entries(spark: SparkSession, output: str) -> DataFrame:
-    """All finished entries under ``output``: the stream's and, once finished, the tail's."""
-    stream = spark.read.parquet(f"{output}/stream").select(*ENTRY_COLUMNS)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/tail")
-    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hadoop):
-        return stream.unionByName(spark.read.parquet(f"{output}/tail").select(*ENTRY_COLUMNS))
-    return stream
+def read_timer_entries(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    categories: DataFrame,
+    tasks: DataFrame,
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """All finished entries of the events that the stream has read, each once."""
+    stored = spark.read.schema(ENTRIES).parquet(output)
+    late = stored.where("start_seq IS NULL").select("owner_id").distinct()
+    in_time = stored.unionByName(held_back_entries(spark, checkpoint, policy)).join(late, "owner_id", "left_anti")
+    events = distinct_events(spark.read.schema(TIMER_EVENTS).parquet(source).join(late, "owner_id", "left_semi"))
+    again = close_timers(pair_timers(events), events, categories, tasks, policy)
+    return in_time.select(*ENTRY_COLUMNS).unionByName(again.select(*ENTRY_COLUMNS))
 
 
 def replay_timer_events(
@@ -138,13 +125,12 @@ def replay_timer_events(
     tasks: DataFrame,
     increments: int = 4,
     policy: Policy = Policy(),
-    allowed_lateness: str = DEFAULT_LATENESS,
+    allowed_lateness: dt.timedelta = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Replay a table of timer events through the stream in arrival (``seq``) order.
 
-    The events arrive in ``increments`` slices of the ``seq`` range; the
-    query is stopped and restarted from its checkpoint after each slice, and
-    the held-back tail is settled at the end.  Returns the finished entries.
+    The events arrive in ``increments`` slices of the ``seq`` range; the query is stopped
+    and restarted from its checkpoint after each slice.  Returns the finished entries.
     """
     source, checkpoint, output = f"{run_dir}/source", f"{run_dir}/checkpoint", f"{run_dir}/entries"
     bounds = events.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
@@ -155,11 +141,8 @@ def replay_timer_events(
     for i in range(increments):
         part = events.where((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
         part.write.mode("append").parquet(source)
-        query = start_timer_stream(
-            spark, source, output, checkpoint, categories, tasks, policy, allowed_lateness, available_now=True
-        )
+        query = start_timer_stream(spark, source, output, checkpoint, categories, tasks, policy, allowed_lateness)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"timer stream failed: {query.exception()}")
-    finish_timer_stream(spark, checkpoint, output, policy)
-    return read_timer_entries(spark, output)
+    return read_timer_entries(spark, source, output, checkpoint, categories, tasks, policy)
