@@ -78,6 +78,11 @@ TIMER_EVENTS = T.StructType([
     T.StructField("args", T.StringType()),
 ])
 
+TIMER_RECEIPTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 TIMESHEET_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("owner_id", T.LongType()),
@@ -98,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "appointments": APPOINTMENTS,
     "overrides": OVERRIDES,
     "timer_events": TIMER_EVENTS,
+    "timer_receipts": TIMER_RECEIPTS,
     "timesheet_files": TIMESHEET_FILES,
 }
 

@@ -32,6 +32,7 @@ from timeledger.sources import exports
 from timeledger.sources import sinks
 from timeledger.sources import timesheets as csv_source
 from timeledger.sources.calendar import calendar_days as _calendar_days
+from timeledger.streaming import late as late_timers
 from timeledger.streaming import timers as timer_stream
 
 # The cursor date of the one-week and one-day reports when none is given:
@@ -414,3 +415,24 @@ def stream_timers(spark: SparkSession, folder: str, increments: int = 3) -> Data
         read_table(spark, folder, "tasks"),
         increments=increments,
     )
+
+
+def stream_timers_late(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that arrived over a day late, read as a stream and appended to a table."""
+    run_dir = sinks.fresh_path(spark, "late_timers")
+    # A stream takes a table of a single file only by a pattern.
+    return late_timers.stream_late_events(
+        spark, f"{folder}/timer_events.{{parquet}}", read_table(spark, folder, "timer_receipts"),
+        f"{run_dir}/events", f"{run_dir}/checkpoint",
+    )
+
+
+def backfill_late_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """What the late events change about the entries of the live stream."""
+    events = read_table(spark, folder, "timer_events")
+    late = sinks.write_and_reload(
+        spark, late_timers.late_events(events, read_table(spark, folder, "timer_receipts")), "late_events"
+    )
+    return late_timers.timer_corrections(
+        events, late, read_table(spark, folder, "categories"), read_table(spark, folder, "tasks")
+    )
