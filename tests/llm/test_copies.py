@@ -107,3 +107,11 @@ def test_repeats_in_random_mixtures(spark):
     found = remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 80)
     expected = Counter((i, *e) for i, e in enumerate(without_repeats([t.encode() for t in texts], 80)))
     assert rows_of(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept") == expected
+
+
+def test_only_cut_characters_go_with_a_passage(spark):
+    """The texts are made up; one has replacement characters of its own, two share a passage that begins and ends inside characters."""
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=90))
+    texts = ["clean \ufffd text\ufffd", f"left \ufffd é{passage}ĩ right", f"other ĩ{passage}Ĩ end"]
+    found = drop_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 80)
+    assert {r.doc_id: r.text for r in found.collect()} == {0: texts[0], 1: "left \ufffd  right", 2: "other  end"}

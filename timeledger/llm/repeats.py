@@ -142,8 +142,19 @@ def shorter_runs(pieces: DataFrame, places: DataFrame, width: int, step: int) ->
     return map_arrow(with_spans(pieces, places, [*TEXT, "piece"], ["anchor", "first", "last"]), split, RUNS)
 
 
-def cut_out(docs: DataFrame, width: int, keep: list[str]) -> DataFrame:
-    """The result of ``remove_repeats`` with the columns to keep in a struct ``row``."""
+def with_cut_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` (a flag for each byte of a text) with all bytes of the characters that it takes a part of."""
+    first = (data & 0xC0) != 0x80
+    first[0] = True
+    first = np.flatnonzero(first)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
+
+
+def cut_out(docs: DataFrame, width: int, keep: list[str], whole_characters: bool = False) -> DataFrame:
+    """The result of ``remove_repeats`` with the columns to keep in a struct ``row``.
+
+    With ``whole_characters``, ``kept`` also lacks the rest of each character that a removed run cuts.
+    """
     if width <= GRAM + STEP:
         raise ValueError(f"width must be over {GRAM + STEP}")
     spark = docs.sparkSession
@@ -179,7 +190,8 @@ def cut_out(docs: DataFrame, width: int, keep: list[str]) -> DataFrame:
                 np.add.at(covered, span.values.field("last").to_numpy() + width, -1)
                 gone = np.cumsum(covered[:-1]) > 0
                 begins = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(data), int(gone.sum()), begins, data[~gone].tobytes()))
+                left_out = with_cut_characters(data, gone) if whole_characters else gone
+                rows.append((len(data), int(gone.sum()), begins, data[~left_out].tobytes()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -202,11 +214,12 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
 def drop_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     """``docs`` with the rest of each text; ``n_chars``, if there is one, is counted anew.
 
-    Of a character that a removed passage cuts, no part stays.
+    Of a character that a removed passage cuts, no part stays.  Texts without such a passage
+    stay as they are, but for bytes that aren't UTF-8, which become U+FFFD.
     """
     others = [c for c in docs.columns if c != "text"]
-    rest = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("\ufffd"), F.lit(""))
-    rest = cut_out(docs, width, others).select("row.*", rest.alias("text"))
+    rest = F.expr("make_valid_utf8(cast(kept as string))")
+    rest = cut_out(docs, width, others, whole_characters=True).select("row.*", rest.alias("text"))
     if "n_chars" in others:
         rest = rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(*docs.columns)
