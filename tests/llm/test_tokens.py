@@ -87,6 +87,14 @@ def test_token_files(spark, docs, no_docs, odd_texts, vocabulary, word_ids):
     assert read_tokens(spark, none).count() == 0
 
 
+def test_token_files_hold_large_ids(spark, docs, vocabulary):
+    target = fresh_path(spark, "tokens")
+    write_tokens(docs, target, vocabulary("word_bpe_49k.json"), end_id=70_000)
+    assert {int(np.frombuffer(r.ids, "<u4")[-1]) for r in read_tokens(spark, target).collect()} == {70_000}
+    with pytest.raises(ValueError):
+        WaveletMatrix.build(np.array([1, 70_000]), 16)
+
+
 def test_wavelet_matrix_answers_like_a_list():
     ids = np.random.default_rng(1).integers(0, 40, 500)
     matrix = WaveletMatrix.build(ids, 6)

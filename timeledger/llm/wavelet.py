@@ -36,6 +36,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
+        if len(ids) and int(ids.max()) >> bits:
+            raise ValueError(f"{ids.max()} does not fit in {bits} bits")
         rest = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         planes = []
         for level in reversed(range(bits)):
@@ -111,16 +113,17 @@ class WaveletMatrix:
         return out.astype("<u4")
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, bits: int = 16) -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1) -> None:
     """Encode ``docs`` (doc_id, text) in ascending order of ``doc_id`` into a new ``folder``.
 
     Every document ends with ``end_id``; a null or empty text is that id alone.
-    Equal doc_ids are ordered by text, a null doc_id comes first.  ``bits`` must
-    hold the largest id.  Other columns are left out.
+    Equal doc_ids are ordered by text, a null doc_id comes first.  Shards have as
+    many planes as the largest id of the vocabulary needs.  Other columns are left out.
     """
 
     def encode(batches):
         encoder, task, shard, first = word_pieces(tokenizer), TaskContext.get().partitionId(), 0, 0
+        bits = max(end_id, *encoder.tokenizer.get_vocab().values()).bit_length()
         for batch in batches:
             for rows, data, offsets in blocks(batch.column("text")):
                 ids, ends = with_end(*encoder.encode(data, offsets), end_id)
