@@ -10,7 +10,7 @@ import pytest
 from timeledger.llm.byte_bpe import decode_ids, encode_texts
 from timeledger.llm.packing import pack_documents, plan_sequences
 from timeledger.llm.token_counts import count_tokens
-from timeledger.llm.wavelet import WaveletMatrix, read_tokens, write_tokens
+from timeledger.llm.wavelet import WaveletMatrix, count_ids, find_ids, read_tokens, tokens_at, write_tokens
 from timeledger.sources.sinks import fresh_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,6 +87,21 @@ def test_token_files(spark, docs, no_docs, odd_texts, vocabulary, word_ids):
     assert read_tokens(spark, none).count() == 0
 
 
+def test_token_files_can_be_searched(spark, docs, no_docs, vocabulary):
+    target, none = fresh_path(spark, "tokens"), fresh_path(spark, "tokens")
+    write_tokens(docs, target, vocabulary("word_bpe_49k.json"))
+    rows = sorted(read_tokens(spark, target).collect(), key=lambda r: r.start)
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows]).tolist()
+    places = [0, 7, len(ids) // 2, len(ids) - 1]
+    assert {tuple(r) for r in tokens_at(spark, target, [*places, len(ids)]).collect()} == {(p, ids[p]) for p in places}
+    asked = {1, ids[len(ids) // 2], 99_999}
+    assert {tuple(r) for r in count_ids(spark, target, [*asked]).collect()} == {(i, ids.count(i)) for i in asked}
+    found = sorted(tuple(r) for r in find_ids(spark, target, [*asked]).collect())
+    assert found == sorted((i, p) for p, i in enumerate(ids) if i in asked)
+    write_tokens(no_docs, none, vocabulary("word_bpe_49k.json"))
+    assert [tuple(r) for r in count_ids(spark, none, [1]).collect()] == [(1, 0)]
+
+
 def test_token_files_hold_large_ids(spark, docs, vocabulary):
     target = fresh_path(spark, "tokens")
     write_tokens(docs, target, vocabulary("word_bpe_49k.json"), end_id=70_000)

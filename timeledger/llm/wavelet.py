@@ -11,6 +11,7 @@ carry it to any store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from timeledger.llm.word_pieces import with_end, word_pieces
 
 SHARDS = "range int, shard int, first long, tokens long, doc_ids array<long>, ends array<long>, planes array<binary>"
 TOKENS = "doc_id long, range int, in_range long, n_tokens long, ids binary"
+#: Places that one numpy step looks up.
+SELECTED = 1 << 16
 
 
 @dataclass
@@ -58,12 +61,13 @@ class WaveletMatrix:
         inside = self.planes[level][8 * word : 8 * word + 8].view(np.uint64) if rest else np.zeros(1, np.uint64)
         return int(self.before[level][word]) + (int(inside[0]) & (1 << rest) - 1).bit_count()
 
-    def _select(self, level: int, bit: int, n: int) -> int:
-        """The place of the n-th (from 0) bit of this value in a plane."""
+    def _select(self, level: int, bit: int, n: np.ndarray) -> np.ndarray:
+        """The places of the n-th (from 0) bits of this value in a plane."""
         before = self.before[level] if bit else np.arange(len(self.before[level])) * 64 - self.before[level]
-        word = int(np.searchsorted(before, n, "right")) - 1
-        found = np.unpackbits(self.planes[level][8 * word : 8 * word + 8], bitorder="little") == bit
-        return 64 * word + int(np.flatnonzero(found)[n - int(before[word])])
+        word = np.searchsorted(before, n, "right") - 1
+        found = np.unpackbits(self.planes[level].reshape(-1, 8)[word], axis=1, bitorder="little") == bit
+        nth = np.cumsum(found, axis=1, dtype=np.uint8) == (n - before[word] + 1)[:, None]
+        return 64 * word + nth.argmax(axis=1)
 
     def _steps(self, value: int) -> list[int]:
         return [value >> level & 1 for level in reversed(range(len(self.planes)))]
@@ -93,13 +97,16 @@ class WaveletMatrix:
 
     def select(self, value: int, n: int) -> int:
         """The place where ``value`` occurs for the n-th time (from 0); IndexError if it doesn't."""
-        start, end = self._span(value, self.size)
-        if not 0 <= n < end - start:
+        if not 0 <= n < self.rank(value, self.size):
             raise IndexError(n)
-        place = start + n
+        return int(self.select_all(value, n, n + 1)[0])
+
+    def select_all(self, value: int, first: int, last: int) -> np.ndarray:
+        """``select`` for all n from ``first`` to before ``last``, which must exist."""
+        places = self._span(value, self.size)[0] + np.arange(first, last)
         for level, bit in reversed([*enumerate(self._steps(value))]):
-            place = self._select(level, bit, place - self.zeros[level] * bit)
-        return place
+            places = self._select(level, bit, places - self.zeros[level] * bit)
+        return places
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
@@ -142,6 +149,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
 SHARD_TYPES = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
 
 
+def range_starts(shards: DataFrame) -> DataFrame:
+    """For each range the tokens of all ranges before it."""
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per written file
+    ranges = shards.groupBy("range").agg(F.sum("tokens").alias("n"))
+    return ranges.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("range_start"))
+
+
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a folder: doc_id, start (tokens of all documents before it), n_tokens, ids.
 
@@ -165,11 +179,64 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in TOKENS.split(", ")])
 
     shards = spark.read.schema(SHARDS).parquet(folder)
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per written file
-    ranges = shards.groupBy("range").agg(F.sum("tokens").alias("n"))
-    ranges = ranges.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("range_start"))
     return (
         map_arrow(shards, decode, TOKENS)
-        .join(F.broadcast(ranges), "range")
+        .join(F.broadcast(range_starts(shards)), "range")
         .select("doc_id", (F.col("range_start") + F.col("in_range")).alias("start"), "n_tokens", "ids")
     )
+
+
+def search(spark: SparkSession, folder: str, answer: Callable, schema: str) -> DataFrame:
+    """The pairs of columns that ``answer`` yields for the start, size and planes of each shard of a folder."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def look(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                for columns in answer(row["start"], row["tokens"], [np.frombuffer(p, np.uint8) for p in row["planes"]]):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    shards = spark.read.schema(SHARDS).parquet(folder)
+    placed = shards.join(F.broadcast(range_starts(shards)), "range")
+    return map_arrow(placed.select((F.col("range_start") + F.col("first")).alias("start"), "tokens", "planes"), look, schema)
+
+
+def tokens_at(spark: SparkSession, folder: str, places: list[int]) -> DataFrame:
+    """place and id of the tokens at ``places``, counted from 0 over the whole folder; places beyond its end are left out."""
+    asked = np.unique(np.array(places, np.int64))
+
+    def answer(start, size, planes):
+        inside = asked[(asked >= start) & (asked < start + size)]
+        if len(inside):
+            matrix = WaveletMatrix(size, planes)
+            yield inside, [matrix.access(int(place) - start) for place in inside]
+
+    return search(spark, folder, answer, "place long, id long")
+
+
+def count_ids(spark: SparkSession, folder: str, ids: list[int]) -> DataFrame:
+    """id and n (how often it occurs in the folder) of each of ``ids``."""
+    asked = sorted({*ids})
+
+    def answer(start, size, planes):
+        matrix = WaveletMatrix(size, planes)
+        yield asked, [matrix.rank(i, size) for i in asked]
+
+    counts = search(spark, folder, answer, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    every = spark.createDataFrame([(i,) for i in asked], "id long")
+    return every.join(counts, "id", "left").select("id", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def find_ids(spark: SparkSession, folder: str, ids: list[int]) -> DataFrame:
+    """id and place of every token that is one of ``ids``; places are those of ``tokens_at``."""
+    asked = sorted({*ids})
+
+    def answer(start, size, planes):
+        matrix = WaveletMatrix(size, planes)
+        for i in asked:
+            n = matrix.rank(i, size)
+            for first in range(0, n, SELECTED):
+                places = matrix.select_all(i, first, min(first + SELECTED, n))
+                yield np.full(len(places), i), start + places
+
+    return search(spark, folder, answer, "id long, place long")
