@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timeledger.llm import jobs
 from timeledger.llm.fingerprints import changed_sections, fingerprint, likeness, merkle_tree
 from timeledger.llm.quality import rising, score_quality
-from timeledger.llm.toxicity import grade_severity
+from timeledger.llm.toxicity import grade_severity, spread_grades
 
 
 def test_quality_on_held_out_labels(spark, sf_dir):
@@ -29,6 +29,15 @@ def test_toxic_words_raise_severity(spark):
     assert all(r.toxic == (r.grade > 0) for r in found)
 
 
+def test_all_telling_words_count(spark):
+    """The words are made up for this test: 150 of them, three in each text of label 1; one such text has none."""
+    words = [a + b for a in "bcdfghjklm" for b in "abcdefghijklmno"]
+    rows = [(i, " ".join(words[i % 50 * 3 :][:3]), 1) for i in range(150)] + [(150, "", 1), (151, "plain text", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    found = {r.doc_id: r.grade for r in spread_grades(docs.drop("grade"), docs.drop("text")).collect()}
+    assert found == {i: 3 for i in range(150)} | {150: 1, 151: 0}
+
+
 def test_models_take_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)] + [(None, 1), (3, None)], "doc_id long, label int")
     none = labels.where("false")

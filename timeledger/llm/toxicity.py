@@ -159,16 +159,24 @@ def spread_grades(docs: DataFrame, labels: DataFrame, top: int = 3, max_labels:
     that label, from 1 to ``top``.  At most about ``max_labels`` labels are used.
     """
     labelled = labelled_texts(docs, labels, max_labels)
-    strong = word_counts(labelled).where("rows >= 3 and graded >= 0.9 * rows").orderBy(F.desc("graded"), "word")
-    strong = {r.word for r in strong.limit(100).collect()}
+    strong = word_counts(labelled).where("rows >= 3 and graded >= 0.9 * rows").select("word", F.lit(1).alias("strong"))
 
-    def grade(batches):
+    def split(batches):
         for batch in batches:
-            found = [len(strong & words_of(text)) for text in batch.column("text").to_pylist()]
-            grades = np.clip(found, 1, top) * (batch.column("grade").to_numpy() > 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(grades, pa.int32())], ["doc_id", "grade"])
-
-    return map_arrow(labelled, grade, "doc_id long, grade int")
+            for i in range(0, batch.num_rows, 1024):
+                part = batch.slice(i, 1024)
+                # The row's number, which is no word, stands for texts without any.
+                words = [[str(n), *words_of(t)] for n, t in zip(part.column("row").to_pylist(), part.column("text").to_pylist(), strict=True)]
+                of = pa.array(np.repeat(np.arange(len(words)), [len(w) for w in words]))
+                columns = [part.column("row").take(of), part.column("doc_id").take(of), pa.array([w for ws in words for w in ws], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "word"])
+
+    graded = labelled.where("grade > 0").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    found = map_arrow(graded, split, "row long, doc_id long, word string").join(strong, "word", "left")
+    found = found.groupBy("row", "doc_id").agg(F.count("strong").alias("n"))
+    grades = found.select("doc_id", F.least(F.greatest("n", F.lit(1)), F.lit(top)).cast("int").alias("grade"))
+    grades = grades.union(labelled.where("grade <= 0").select("doc_id", F.lit(0).alias("grade")))
+    return write_and_reload(docs.sparkSession, grades, "grades")
 
 
 def labelled_texts(docs: DataFrame, grades: DataFrame, max_labels: int) -> DataFrame:
