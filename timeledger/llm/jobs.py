@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeledger.llm import byte_bpe, exact_dedup, packing, quality, repeats, simhash, token_counts, toxicity, wavelet
+from timeledger.llm import byte_bpe, exact_dedup, packing, passages, quality, repeats, simhash, token_counts, toxicity, wavelet
 from timeledger.sources.sinks import fresh_path
 
 CONTEXT = 4096
@@ -96,3 +96,9 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur more than once."""
     kept = repeats.remove_repeats(documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    kept = passages.remove_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -36,10 +36,12 @@ class StringHashes:
         return found ^ found >> np.uint64(32)
 
 
-def anchored_runs(hashes: StringHashes, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows of ``width`` bytes that share their anchor, inside the texts between ``offsets``.
+def anchored_runs(
+    hashes: StringHashes, offsets: np.ndarray, width: int, gram: int = GRAM
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``width`` items that share their anchor, inside the texts between ``offsets``.
 
-    A window's anchor is the first of its GRAM-byte strings with the smallest hash, so
+    A window's anchor is the first of its strings of ``gram`` items with the smallest hash, so
     equal windows have equal anchors at equal places, whatever surrounds them.  Returns the
     first and last start of the windows of each run, and the anchors' places.
     """
@@ -47,9 +49,9 @@ def anchored_runs(hashes: StringHashes, offsets: np.ndarray, width: int) -> tupl
     if size < width:
         return (np.zeros(0, np.int64),) * 3
     bits = np.uint64(size.bit_length())
-    least = hashes.of(slice(0, size - GRAM + 1), slice(GRAM, size + 1)) >> bits << bits
+    least = hashes.of(slice(0, size - gram + 1), slice(gram, size + 1)) >> bits << bits
     least |= np.arange(len(least), dtype=np.uint64)
-    reach, grams = 1, width - GRAM + 1
+    reach, grams = 1, width - gram + 1
     while reach < grams:
         step = min(reach, grams - reach)
         least = np.minimum(least[:-step], least[step:])
