@@ -1,6 +1,7 @@
 """Token operators agree with the tokenizer libraries on every text."""
 
 import base64
+import random
 import zlib
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from timeledger.llm.byte_bpe import decode_ids, encode_texts
 from timeledger.llm.packing import pack_documents, plan_sequences
 from timeledger.llm.token_counts import count_tokens
+from timeledger.llm.word_pieces import word_pieces
 from timeledger.llm.wavelet import WaveletMatrix, count_ids, find_ids, read_tokens, tokens_at, write_tokens
 from timeledger.sources.sinks import fresh_path
 
@@ -49,6 +51,20 @@ def test_byte_bpe(docs, no_docs, odd_texts, vocabulary):
     assert decode_ids(encode_texts(no_docs, path), path).count() == 0
 
 
+def test_letters_and_accents(vocabulary, word_ids):
+    """Every capital with every combining accent, and texts made up of any characters."""
+    capitals = [chr(c) for c in (*range(65, 91), *range(0xC0, 0xDF))]
+    texts = [f"{capital}{chr(accent)} x{capital}{chr(accent)}y" for capital in capitals for accent in range(0x300, 0x370)]
+    draw = random.Random(2)
+    kinds = [range(32, 127), range(0xC0, 0x250), range(0x300, 0x370), range(0x370, 0x2100), range(0x1F300, 0x1F700)]
+    texts += ["".join(chr(draw.choice(draw.choice(kinds))) for _ in range(30)) for _ in range(3000)]
+    encoded = [text.encode() for text in texts]
+    offsets = np.cumsum([0, *map(len, encoded)])
+    ids, ends = word_pieces(vocabulary("word_bpe_49k.json")).encode(np.frombuffer(b"".join(encoded), np.uint8), offsets)
+    for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[start:end].tolist() == word_ids(text)[:-1], repr(text)
+
+
 def test_packing(docs, no_docs, odd_texts, vocabulary, word_ids):
     path, capacity = vocabulary("word_bpe_49k.json"), 300
     rows = pack_documents(docs, path, capacity).collect()

@@ -120,8 +120,12 @@ class WordPieces:
         first[1:] = CUTS[kind[:-1], kind[1:]]
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
         word = kind != SPACE
-        lower = data + 32 * ((data >= 65) & (data <= 90)).view(np.uint8)
-        lower[lead + 1] += 32 * (data[lead + 1] < 0x9F).view(np.uint8)
+        # The library joins letters and accents before it lower-cases them, and the other way round
+        # more of them join.  So it gets letters before other characters as they are.
+        alone = np.append(kind[1:] != OTHER, True)
+        alone[offsets[1:] - 1] = True
+        lower = data + 32 * ((data >= 65) & (data <= 90) & alone).view(np.uint8)
+        lower[lead + 1] += 32 * ((data[lead + 1] < 0x9F) & alone[lead + 1]).view(np.uint8)
         kept = lower[word]
         first &= word
         ids, counts = self.slices(kept, np.flatnonzero(first[word]))
