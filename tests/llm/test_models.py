@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from timeledger.llm import jobs
 from timeledger.llm.fingerprints import changed_sections, fingerprint, likeness, merkle_tree
 from timeledger.llm.quality import rising, score_quality
-from timeledger.llm.toxicity import grade_severity, spread_grades
+from timeledger.llm.toxicity import grade_severity, spread_grades, word_counts
+from tests.conftest import scale_dir
 
 
 def test_quality_on_held_out_labels(spark, sf_dir):
@@ -29,12 +30,25 @@ def test_toxic_words_raise_severity(spark):
     assert all(r.toxic == (r.grade > 0) for r in found)
 
 
+def test_toxicity_on_unseen_labels(spark):
+    """On the largest tables, as the smaller ones have few toxic texts to learn from."""
+    folder = scale_dir("0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", F.col("toxic").alias("grade"))
+    unseen = jobs.held_out(F.col("doc_id"))
+    found = grade_severity(docs, labels.where(~unseen), top=3).join(labels.where(unseen), "doc_id")
+    caught, toxic, false, clean = found.agg(
+        F.sum(F.expr("int(toxic and grade = 1)")), F.sum("grade"), F.sum(F.expr("int(toxic and grade = 0)")), F.sum(1 - F.col("grade"))
+    ).first()
+    assert caught >= 0.8 * toxic and false <= 0.01 * clean, (caught, toxic, false, clean)
+
+
 def test_all_telling_words_count(spark):
     """The words are made up for this test: 150 of them, three in each text of label 1; one such text has none."""
     words = [a + b for a in "bcdfghjklm" for b in "abcdefghijklmno"]
     rows = [(i, " ".join(words[i % 50 * 3 :][:3]), 1) for i in range(150)] + [(150, "", 1), (151, "plain text", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
-    found = {r.doc_id: r.grade for r in spread_grades(docs.drop("grade"), docs.drop("text")).collect()}
+    found = {r.doc_id: r.grade for r in spread_grades(docs, word_counts(docs)).collect()}
     assert found == {i: 3 for i in range(150)} | {150: 1, 151: 0}
 
 

@@ -52,7 +52,7 @@ def grade_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("grade"))
-    return toxicity.grade_severity(docs, toxicity.spread_grades(docs, labels))
+    return toxicity.grade_severity(docs, labels, top=3)
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:

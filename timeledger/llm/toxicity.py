@@ -57,12 +57,12 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("rows").alias("rows"), F.sum("graded").alias("graded"))
 
 
-def telling_words(labelled: DataFrame, size: int, least: int = 3) -> list[str]:
+def telling_words(labelled: DataFrame, counts: DataFrame, size: int, least: int = 3) -> list[str]:
     """The ``size`` words, in ``least`` rows or more, whose presence depends most on the grade (by chi-square)."""
     total = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0)).alias("graded")).first()
     expected = F.col("rows") * total.graded / max(total.n, 1)
     surprise = (F.col("graded") - expected) ** 2 / F.greatest(expected, F.lit(1e-9))
-    best = word_counts(labelled).where(F.col("rows") >= least).orderBy(surprise.desc(), "word").limit(size)
+    best = counts.where(F.col("rows") >= least).orderBy(surprise.desc(), "word").limit(size)
     return sorted(r.word for r in best.collect())
 
 
@@ -102,14 +102,19 @@ def information(rows: np.ndarray, grades: np.ndarray, model: SeverityModel) -> t
     return gradient, np.block([[words, across], [across.T, curve.sum(axis=0)]])
 
 
-def fit_severity(labelled: DataFrame, words: int = 512, ridge: float = 0.05, rounds: int = 25) -> SeverityModel | None:
-    """A model of ``grade`` (0, 1, ...) given ``text``; None if no row has a grade above 0, or none has 0."""
+def fit_severity(
+    labelled: DataFrame, counts: DataFrame, words: int, ridge: float = 0.05, rounds: int = 25
+) -> SeverityModel | None:
+    """A model of ``grade`` (0, 1, ...) given ``text`` by its most telling ``words``.
+
+    ``counts`` are the word counts of ``labelled``.  None if no row has a grade above 0, or none has 0.
+    """
     count = {r.grade: r.n for r in labelled.groupBy("grade").agg(F.count("*").alias("n")).collect()}
     if len(count) < 2 or 0 not in count:
         return None
     share = np.cumsum([count.get(g, 0) + 0.5 for g in range(max(count) + 1)])
     share = share[:-1] / share[-1]
-    column = {word: i for i, word in enumerate(telling_words(labelled, words))}
+    column = {word: i for i, word in enumerate(telling_words(labelled, counts, words))}
     model = SeverityModel(column, np.zeros(len(column)), np.log(share / (1 - share)))
 
     def rows_of(batches) -> Iterator[pa.RecordBatch]:
@@ -152,31 +157,31 @@ def fit_severity(labelled: DataFrame, words: int = 512, ridge: float = 0.05, rou
     return model
 
 
-def spread_grades(docs: DataFrame, labels: DataFrame, top: int = 3, max_labels: int = 50_000) -> DataFrame:
-    """Grades for labels that only tell texts without insults (0) from others (1): doc_id, grade.
+def spread_grades(labelled: DataFrame, counts: DataFrame, top: int = 3) -> DataFrame:
+    """``labelled`` with grades from 1 to ``top`` where grade, which only tells texts without insults (0) from others, is above 0.
 
-    A text of label 1 has as high a grade as it has different words that occur almost only under
-    that label, from 1 to ``top``.  At most about ``max_labels`` labels are used.
+    Such a text has as high a grade as it has different words that occur almost only in texts like it.
     """
-    labelled = labelled_texts(docs, labels, max_labels)
-    strong = word_counts(labelled).where("rows >= 3 and graded >= 0.9 * rows").select("word", F.lit(1).alias("strong"))
+    strong = counts.where("rows >= 3 and graded >= 0.9 * rows").select("word", F.lit(1).alias("strong"))
 
     def split(batches):
         for batch in batches:
             for i in range(0, batch.num_rows, 1024):
                 part = batch.slice(i, 1024)
-                # The row's number, which is no word, stands for texts without any.
-                words = [[str(n), *words_of(t)] for n, t in zip(part.column("row").to_pylist(), part.column("text").to_pylist(), strict=True)]
-                of = pa.array(np.repeat(np.arange(len(words)), [len(w) for w in words]))
-                columns = [part.column("row").take(of), part.column("doc_id").take(of), pa.array([w for ws in words for w in ws], pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "word"])
-
-    graded = labelled.where("grade > 0").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    found = map_arrow(graded, split, "row long, doc_id long, word string").join(strong, "word", "left")
-    found = found.groupBy("row", "doc_id").agg(F.count("strong").alias("n"))
-    grades = found.select("doc_id", F.least(F.greatest("n", F.lit(1)), F.lit(top)).cast("int").alias("grade"))
-    grades = grades.union(labelled.where("grade <= 0").select("doc_id", F.lit(0).alias("grade")))
-    return write_and_reload(docs.sparkSession, grades, "grades")
+                words = [words_of(text) for text in part.column("text").to_pylist()]
+                row = part.column("row").take(pa.array(np.repeat(np.arange(len(words)), [len(w) for w in words])))
+                yield pa.RecordBatch.from_arrays([row, pa.array([w for ws in words for w in ws], pa.string())], ["row", "word"])
+
+    # Stored, as numbers given to rows may differ when they are given again.
+    rows = write_and_reload(
+        labelled.sparkSession, labelled.where("grade > 0").withColumn("row", F.monotonically_increasing_id()), "graded-texts"
+    )
+    found = map_arrow(rows.select("row", "text"), split, "row long, word string").join(strong, "word")
+    found = found.groupBy("row").agg(F.count("*").alias("n"))
+    grade = F.least(F.coalesce("n", F.lit(1)), F.lit(top)).cast("int").alias("grade")
+    graded = rows.join(found, "row", "left").select("doc_id", "text", grade)
+    graded = graded.union(labelled.where("grade <= 0").select("doc_id", "text", "grade"))
+    return write_and_reload(labelled.sparkSession, graded, "graded-texts")
 
 
 def labelled_texts(docs: DataFrame, grades: DataFrame, max_labels: int) -> DataFrame:
@@ -185,19 +190,29 @@ def labelled_texts(docs: DataFrame, grades: DataFrame, max_labels: int) -> DataF
     part = min(1.0, max_labels / max(known.count(), 1))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return write_and_reload(docs.sparkSession, texts.join(known, "doc_id").select("doc_id", "text", "grade"), "labelled")
+    # ``max_labels`` bounds the labels, so that the texts can stay where they are.
+    known = texts.join(F.broadcast(known), "doc_id").select("doc_id", "text", "grade")
+    return write_and_reload(docs.sparkSession, known, "labelled")
 
 
-def grade_severity(docs: DataFrame, grades: DataFrame, max_labels: int = 50_000) -> DataFrame:
+def grade_severity(
+    docs: DataFrame, grades: DataFrame, max_labels: int = 50_000, words: int = 512, top: int | None = None
+) -> DataFrame:
     """doc_id, severity (the expected grade) and toxic (a grade above 0 is likelier than not) of every row.
 
-    ``grades`` has doc_id and grade (0, 1, ...; rows with null in either are left out).  The model is
-    fitted on at most about ``max_labels`` of them, chosen by a hash of doc_id.  A null or
+    ``grades`` has doc_id and grade (0, 1, ...; rows with null in either are left out).  If they only
+    tell toxic texts (1) from others, ``top`` spreads them: toxic texts then get grades up to it by how
+    many words they have that hardly occur in others.  The model is fitted on at most about
+    ``max_labels`` labels, chosen by a hash of doc_id, and has a weight for each of the
+    ``words`` words or stems that tell most about the grade; others don't count.  A null or
     empty text has no words and gets the severity of a text without any telling word;
     repeated rows are graded alike.  Without grades both of and above 0 all severities are 0.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    model = fit_severity(labelled_texts(docs, grades, max_labels))
+    labelled = labelled_texts(docs, grades, max_labels)
+    # Spreading grades doesn't change which are above 0, so the counts hold for both uses.
+    counts = write_and_reload(docs.sparkSession, word_counts(labelled), "word-counts")
+    model = fit_severity(spread_grades(labelled, counts, top) if top else labelled, counts, words)
     if model is None:
         return texts.select("doc_id", F.lit(0.0).alias("severity"), F.lit(False).alias("toxic"))
 
