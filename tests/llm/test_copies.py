@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
+from timeledger.llm import repeats
 from timeledger.llm.exact_dedup import drop_copies, find_copies
 from timeledger.llm.repeats import drop_repeats, remove_repeats
 from timeledger.llm.simhash import close_pairs, drop_near_copies, fingerprint, link_fingerprints, link_near_copies
@@ -99,7 +101,10 @@ def test_repeats(docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
-def test_repeats_in_random_mixtures(spark):
+@pytest.mark.parametrize("many", [repeats.MANY, 2])
+def test_repeats_in_random_mixtures(spark, monkeypatch, many):
+    """With ``many`` at 2, almost all anchors count as having too many spans for one task."""
+    monkeypatch.setattr(repeats, "MANY", many)
     draw = random.Random(3)
     letters = lambda n: "".join(draw.choices("abcde é", k=n))
     passages = [letters(n) for n in (60, 79, 80, 81, 150, 400)] + ["ab" * 70]

@@ -1,17 +1,16 @@
 """Removes every passage of a given length that occurs more than once, to the byte.
 
 Windows (strings of that length) that share their anchor form runs; equal windows lie in
-runs with equal anchors.  Each step groups runs by a string that all their windows
-contain and compares the strings that they span:
+runs with equal anchors.  So runs are compared by anchor only:
 
 - a run whose whole span occurs again is repeated as a whole (the inside of copies);
-- a group with only one kind of span has nothing else to find;
-- in other groups one run of each kind is cut into shorter runs for the next step, the
-  last of which are single windows.
+- an anchor with only one kind of span has nothing else to find;
+- for others, one span of each kind is cut out of its text.  Anchors are put together to
+  groups that fit in memory, in which single windows are compared;
+- the windows of an anchor with very many kinds of spans are counted by Spark instead.
 
 So the work beyond hashing each text once follows the edges of repeated passages, not
-their number of copies, and no group is ever held by one task: all comparisons are
-counts, which Spark sums up before it shuffles them.
+their number of copies, and no task ever holds a group of unbounded size.
 """
 
 from __future__ import annotations
@@ -21,20 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeledger.llm.arrays import blocks, spread
+from timeledger.llm.arrays import blocks, spread, text_bytes
 from timeledger.llm.shipping import map_arrow
 from timeledger.llm.windows import GRAM, StringHashes, anchored_runs
 from timeledger.sources.sinks import write_and_reload
 
 #: Texts are identified by both; rows equal in both have equal texts and lose the same bytes.
 TEXT = ["doc_id", "digest"]
-PLACE = [*TEXT, "piece", "anchor", "first", "last"]
-RUNS = "doc_id long, digest long, piece int, anchor int, first int, last int, core long, hull long"
-PIECES = "doc_id long, digest long, piece int, text binary"
+SPANS = "doc_id long, digest long, first int, last int"
+RUNS = f"{SPANS}, core long, hull long"
+PIECES = f"{SPANS}, core long, many int, text binary"
 #: Stands for a null doc_id, which joins would lose.
 NO_ID = -(1 << 63)
-#: Windows in each run of the second step.
-STEP = 16
+#: Kinds of spans that an anchor may have before Spark counts its windows.
+MANY = 20_000
+#: Spans whose windows are compared at once.
+GROUP = 20_000
 BLOCK = 1 << 19
 #: 64-bit words of the bit set that tells which anchors occur again.
 FILTER_WORDS = 1 << 17
@@ -60,7 +61,7 @@ def first_runs(texts: DataFrame, width: int) -> DataFrame:
                 doc_id, digest = (batch.column(c)[rows].take(pa.array(text)) for c in TEXT)
                 start = offsets[text]
                 core, hull = hashes.of(anchor, anchor + GRAM), hashes.of(first, last + width)
-                yield record(RUNS, doc_id, digest, np.zeros(len(text), int), anchor - start, first - start, last - start, core, hull)
+                yield record(RUNS, doc_id, digest, first - start, last - start, core, hull)
 
     return map_arrow(texts, find, RUNS)
 
@@ -75,20 +76,6 @@ def possibly_shared(runs: DataFrame) -> DataFrame:
     return marked.where(f"bits & {bit} != 0").drop("word", "bits")
 
 
-def repeated_runs(runs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """The runs whose whole span occurs again."""
-    again = kinds.where("rows > 1").select("core", "hull")
-    return runs.join(again, ["core", "hull"], "left_semi").select(*TEXT, "first", "last")
-
-
-def compare(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The runs that are repeated as a whole, and one of each kind in groups with several kinds."""
-    kinds = runs.groupBy("core", "hull").agg(F.count("*").alias("rows"), *(F.first(c).alias(c) for c in PLACE))
-    kinds = write_and_reload(runs.sparkSession, kinds, "kinds")
-    several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    return repeated_runs(runs, kinds), kinds.join(several, "core", "left_semi").select(*PLACE)
-
-
 def flat_spans(spans: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The row of each span in a column of lists, and the fields of all spans."""
     row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(int))
@@ -103,7 +90,7 @@ def with_spans(texts: DataFrame, places: DataFrame, keys: list[str], fields: lis
 
 
 def cut_pieces(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """The spans of runs as texts of their own; ``piece`` is where they begin."""
+    """The bytes that the runs in ``places`` span."""
 
     def cut(batches):
         for batch in batches:
@@ -111,35 +98,45 @@ def cut_pieces(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
             data = [t.as_buffer() for t in batch.column("text")]
             found = [data[r][a : b + width].to_pybytes() for r, a, b in zip(row, at["first"], at["last"], strict=True)]
             ids = (batch.column(c).take(pa.array(row)) for c in TEXT)
-            yield record(PIECES, *ids, at["first"], pa.array(found, pa.binary()))
+            yield record(PIECES, *ids, *at.values(), pa.array(found, pa.binary()))
+
+    return map_arrow(with_spans(texts, places, TEXT, ["first", "last", "core", "many"]), cut, PIECES)
 
-    return map_arrow(with_spans(texts, places, TEXT, ["first", "last"]), cut, PIECES)
 
+def windows_of(pieces: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all windows of the pieces: the row, the start in the whole text and the hash."""
+    text = pieces.column("text")
+    data, offsets = text_bytes(text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text)
+    count = np.diff(offsets) - width + 1
+    row, start = np.repeat(np.arange(len(count)), count), spread(offsets[:-1], count)
+    return row, start - offsets[row] + pieces.column("first").to_numpy()[row], StringHashes(data).of(start, start + width)
 
-def shorter_runs(pieces: DataFrame, places: DataFrame, width: int, step: int) -> DataFrame:
-    """Runs of at most ``step`` windows, aligned with their anchors, for all ``places`` in ``pieces``."""
+
+def repeated_windows(pieces: DataFrame, width: int) -> DataFrame:
+    """Runs of windows that occur in more than one of the (different) pieces."""
+    groups = max(1, pieces.count() // GROUP)
+
+    def compare(group: pa.Table) -> pa.Table:
+        row, start, window = windows_of(group, width)
+        kind = np.unique(window, return_inverse=True)[1]
+        again = np.flatnonzero(np.bincount(kind, minlength=1)[kind] > 1)
+        ends = np.ones(len(again) + 1, bool)
+        ends[1:-1] = (np.diff(again) > 1) | (np.diff(row[again]) > 0)
+        first, last = again[ends[:-1]], again[ends[1:]]
+        ids = [group[c].take(pa.array(row[first])) for c in TEXT]
+        return pa.table([*ids, pa.array(start[first], pa.int32()), pa.array(start[last], pa.int32())], [*TEXT, "first", "last"])
 
     def split(batches):
         for batch in batches:
-            for rows, data, offsets in blocks(batch.column("text"), BLOCK):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                hashes = StringHashes(data)
-                row, at = flat_spans(part.column("spans"))
-                nearest = (at["anchor"] - at["last"]) // step
-                count = (at["anchor"] - at["first"]) // step - nearest + 1
-                distance, span = spread(nearest, count), np.repeat(np.arange(len(row)), count)
-                row, anchor = row[span], at["anchor"][span]
-                high = anchor - distance * step  # the last window of a whole run; its first is step - 1 before
-                first, last = np.maximum(at["first"][span], high - step + 1), np.minimum(at["last"][span], high)
-                piece = part.column("piece").to_numpy()[row]
-                shift = offsets[row] - piece
-                core = hashes.of(high + shift, high + shift - step + 1 + width)
-                # A single window is its own span.
-                hull = hashes.of(first + shift, last + shift + width) if step > 1 else np.zeros(len(first), int)
-                ids = (part.column(c).take(pa.array(row)) for c in TEXT)
-                yield record(RUNS, *ids, piece, anchor, first, last, core, hull)
-
-    return map_arrow(with_spans(pieces, places, [*TEXT, "piece"], ["anchor", "first", "last"]), split, RUNS)
+            for i in range(0, batch.num_rows, 1024):
+                row, start, window = windows_of(part := batch.slice(i, 1024), width)
+                yield record(f"{SPANS}, window long", *(part.column(c).take(pa.array(row)) for c in TEXT), start, start, window)
+
+    few = pieces.where("many = 0").groupBy(F.pmod("core", F.lit(groups))).applyInArrow(compare, SPANS)
+    windows = map_arrow(pieces.where("many = 1"), split, f"{SPANS}, window long")
+    windows = write_and_reload(pieces.sparkSession, windows, "windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("rows")).where("rows > 1")
+    return few.union(windows.join(again, "window", "left_semi").drop("window"))
 
 
 def with_cut_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -155,8 +152,8 @@ def cut_out(docs: DataFrame, width: int, keep: list[str], whole_characters: bool
 
     With ``whole_characters``, ``kept`` also lacks the rest of each character that a removed run cuts.
     """
-    if width <= GRAM + STEP:
-        raise ValueError(f"width must be over {GRAM + STEP}")
+    if width <= GRAM:
+        raise ValueError(f"width must be over {GRAM}")
     spark = docs.sparkSession
     with_row = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
@@ -167,14 +164,14 @@ def cut_out(docs: DataFrame, width: int, keep: list[str], whole_characters: bool
     texts = with_row.drop("row")
     # Hashing the texts twice is cheaper than storing the runs of all of them.
     runs = write_and_reload(spark, possibly_shared(first_runs(texts, width)), "runs")
-    repeated, places = compare(runs)
-    places = write_and_reload(spark, places.withColumn("piece", F.col("first")), "places")
+    kinds = runs.groupBy("core", "hull").agg(F.count("*").alias("rows"), *(F.first(c).alias(c) for c in [*TEXT, "first", "last"]))
+    kinds = write_and_reload(spark, kinds, "kinds")
+    whole = runs.join(kinds.where("rows > 1").select("core", "hull"), ["core", "hull"], "left_semi")
+    several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    several = several.select("core", (F.col("kinds") > MANY).cast("int").alias("many"))
+    places = kinds.join(several, "core").select(*TEXT, "first", "last", "core", "many")
     pieces = write_and_reload(spark, cut_pieces(texts, places, width), "pieces")
-    runs = write_and_reload(spark, shorter_runs(pieces, places, width, STEP), "runs")
-    parts, places = compare(runs)
-    windows = write_and_reload(spark, shorter_runs(pieces, places, width, 1), "windows")
-    windows = repeated_runs(windows, windows.groupBy("core", "hull").agg(F.count("*").alias("rows")))
-    ranges = repeated.union(parts).union(windows)
+    ranges = whole.select(*TEXT, "first", "last").union(repeated_windows(pieces, width))
 
     def remove(batches):
         for batch in batches:
