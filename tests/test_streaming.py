@@ -69,3 +69,42 @@ def test_resuming_after_a_read_repeats_nothing(spark):
         entries = stream.read_timer_entries(spark, source, output, checkpoint, cats, tasks)
         found.append(sorted((r.start_seq, r.stop_seq) for r in entries.collect()))
     assert found == [[(1, 2)], [(1, 2), (3, 7), (5, 6)]]
+
+
+def test_second_deliveries_of_settled_events_are_not_late(spark):
+    """Owner 1's first events are delivered again long after they were applied; owner 2 has a truly late stop."""
+    cats, tasks = dims(spark)
+    at = lambda day: T0 + dt.timedelta(days=day)
+    first = [(1, 1, at(0), "start", None), (1, 2, at(1), "stop", None), (1, 3, at(2), "start", None), (1, 4, at(3), "cancel", None),
+             (1, 5, at(4), "stop", None), (1, 6, at(5), "start", None), (1, 7, at(100), "start", None),
+             (2, 8, at(0), "start", None), (2, 9, at(2), "start", None), (2, 11, at(100), "start", None)]
+    second = [*first[:6], (2, 10, at(1), "stop", None)]
+    run_dir = sinks.fresh_path(spark, "stream-test")
+    for rows in (first, second):
+        spark.createDataFrame(rows, TIMER_EVENTS).write.mode("append").parquet(f"{run_dir}/source")
+        stream.start_timer_stream(
+            spark, f"{run_dir}/source", f"{run_dir}/entries", f"{run_dir}/checkpoint", cats, tasks
+        ).awaitTermination()
+    settled = spark.read.schema(stream.PAIRS).parquet(f"{run_dir}/entries")
+    assert settled.where("kind = 'late'").count() == 7
+    late = stream.late_owners(settled, stream.unsettled_events(spark, f"{run_dir}/checkpoint"))
+    assert [r.owner_id for r in late.collect()] == [2]
+
+
+def test_one_very_busy_owner(spark):
+    """Thousands of events of one owner within a few days, most of them waiting between restarts."""
+    cats, tasks = dims(spark)
+    rng = random.Random(3)
+    rows = [(7, i, T0 + dt.timedelta(seconds=i * 60 + rng.randrange(90_000)), rng.choice(["start", "stop"]), None) for i in range(4000)]
+    events = spark.createDataFrame(rows, TIMER_EVENTS)
+    streamed = stream.replay_timer_events(
+        spark, events, sinks.fresh_path(spark, "stream-test"), cats, tasks, allowed_lateness=dt.timedelta(days=2)
+    )
+    assert_same_rows(spark_rows(streamed, stream.ENTRY_COLUMNS), batch_rows(events, cats, tasks))
+
+
+def test_no_events(spark):
+    cats, tasks = dims(spark)
+    none = spark.createDataFrame([], TIMER_EVENTS)
+    found = stream.replay_timer_events(spark, none, sinks.fresh_path(spark, "stream-test"), cats, tasks)
+    assert found.count() == 0 and found.columns == stream.ENTRY_COLUMNS

@@ -125,8 +125,13 @@ def close_timers(
     stop, else the start, else the defaults; the non-empty comments are
     joined, start first (NULL when both are empty).
     """
-    parsed = parse_timer_args(events, categories, tasks).select(
-        "seq", "ts", "category", "task", "comment"
+    return finish_pairs(join_pairs(pairs, parse_timer_args(events, categories, tasks)), policy)
+
+
+def join_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The pairs closed by a stop with the times and arguments of both events, from the ``parsed`` events."""
+    closed = pairs.where(F.col("end_action") == "stop").select(
+        "owner_id", "start_seq", F.col("end_seq").alias("stop_seq")
     )
     start = parsed.select(
         F.col("seq").alias("start_seq"), F.col("ts").alias("start_ts"),
@@ -136,10 +141,7 @@ def close_timers(
         F.col("seq").alias("stop_seq"), F.col("ts").alias("end_ts"),
         F.col("category").alias("_c1"), F.col("task").alias("_t1"), F.col("comment").alias("_m1"),
     )
-    closed = pairs.where(F.col("end_action") == "stop").select(
-        "owner_id", "start_seq", F.col("end_seq").alias("stop_seq")
-    )
-    return finish_pairs(closed.join(start, "start_seq").join(stop, "stop_seq"), policy)
+    return closed.join(start, "start_seq").join(stop, "stop_seq")
 
 
 def finish_pairs(joined: DataFrame, policy: Policy = Policy()) -> DataFrame:

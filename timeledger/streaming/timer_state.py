@@ -1,170 +1,114 @@
-"""The per-owner timer state machine run inside ``applyInPandasWithState``.
-
-State per owner: the stack of open timers, the events not yet settled (so close
-to the owner's newest one that an earlier event may still arrive), and the
-``(ts, seq)`` of the last settled event.  Settled events are applied to the
-stack in ``(ts, seq)`` order: a start is pushed, a stop or cancel pops the
-newest open timer (a stop emits the pair), and one with nothing open is
-ignored.  This module only depends on pandas so executors can import it.
+"""The timer state machine of each owner, run by Spark's ``transformWithState``.
+
+An event settles once its owner has another that is so much newer that none before it can
+still arrive in time.  Settled events are applied in ``(ts, seq)`` order: a start opens a
+timer, a stop or cancel closes the newest one open.  Every event that waits and every open
+timer is a state entry of its own, so a batch reads and writes only those that it adds,
+settles or closes, however much an owner has waiting.  Waiting events are found by the
+hour: ``hours`` names the last event of each hour, and each event names the one before it.
+
+Times are microseconds since 1970 without a time zone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-EVENT_FIELDS = ["seq", "ts", "action", "category", "task", "comment"]
-STATE_SCHEMA = (
-    "stack array<struct<seq:long,ts:timestamp_ntz,category:int,task:string,comment:string>>, "
-    "pending array<struct<seq:long,ts:timestamp_ntz,action:string,category:int,task:string,comment:string>>, "
-    "frontier_ts timestamp_ntz, frontier_seq long"
-)
-OUTPUT_SCHEMA = (
-    "owner_id long, start_seq long, stop_seq long, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-    "_c0 int, _t0 string, _m0 string, _c1 int, _t1 string, _m1 string"
+HOUR = 3_600_000_000
+DETAILS = ["category", "task", "comment"]
+#: ``kind`` is stop or cancel, or ignored for one of these with nothing open, or late.
+SETTLED = (
+    "owner_id long, start_seq long, stop_seq long, start_us long, end_us long, "
+    "_c0 int, _t0 string, _m0 string, _c1 int, _t1 string, _m1 string, kind string"
 )
-OUTPUT_COLUMNS = [
-    "owner_id", "start_seq", "stop_seq", "start_ts", "end_ts", "_c0", "_t0", "_m0", "_c1", "_t1", "_m1",
-]
-
-
-def _as_dict(row) -> dict:
-    if isinstance(row, dict):
-        return dict(row)
-    if hasattr(row, "asDict"):
-        return row.asDict()
-    return dict(zip(EVENT_FIELDS, row))
-
-
-def _none(value):
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return value
-
-
-def _stored(event: dict, fields) -> tuple:
-    """A state struct: plain Python values, timestamps as datetime."""
-    values = []
-    for name in fields:
-        value = _none(event.get(name))
-        if name == "ts" and value is not None:
-            value = pd.Timestamp(value).to_pydatetime()
-        elif name in ("seq",) and value is not None:
-            value = int(value)
-        elif name == "category" and value is not None:
-            value = int(value)
-        values.append(value)
-    return tuple(values)
-
-
-def _key(event: dict) -> tuple:
-    return (pd.Timestamp(event["ts"]), int(event["seq"]))
-
-
-def settle(owner_id: int, stack: list, pending: list, horizon) -> tuple[list, list, list, tuple | None]:
-    """Apply pending events at or before ``horizon`` (all when None) to the stack.
-
-    Returns the new stack, the events still pending, the emitted rows and the
-    key of the last applied event.
-    """
-    ready = sorted((e for e in pending if horizon is None or pd.Timestamp(e["ts"]) <= horizon), key=_key)
-    rest = [e for e in pending if not (horizon is None or pd.Timestamp(e["ts"]) <= horizon)]
-    out = []
-    last = None
-    for event in ready:
-        last = _key(event)
-        if event["action"] == "start":
-            stack.append({k: event[k] for k in ("seq", "ts", "category", "task", "comment")})
-            continue
-        if not stack:
-            continue
-        opened = stack.pop()
-        if event["action"] == "stop":
-            out.append({
-                "owner_id": owner_id,
-                "start_seq": opened["seq"], "stop_seq": event["seq"],
-                "start_ts": opened["ts"], "end_ts": event["ts"],
-                "_c0": opened["category"], "_t0": opened["task"], "_m0": opened["comment"],
-                "_c1": event["category"], "_t1": event["task"], "_m1": event["comment"],
-            })
-    return stack, rest, out, last
-
-
-def _rows(values) -> list:
-    """A state array as a list of dicts (arrays arrive as lists or numpy arrays)."""
-    if values is None:
-        return []
-    return [_as_dict(r) for r in list(values)]
-
-
-def _frame(rows: list) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=OUTPUT_COLUMNS)
-    for col in ("_c0", "_c1"):
-        frame[col] = frame[col].astype("Int32")
-    for col in ("owner_id", "start_seq", "stop_seq"):
-        frame[col] = frame[col].astype("Int64")
-    return frame
-
-
-def timer_step(lateness: pd.Timedelta):
-    """The state function: events settle once the owner has an event that is ``lateness`` newer."""
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        owner_id = _none(key[0])
-        stack, pending, frontier = [], [], None
-        if state.exists:
-            stack_rows, pending_rows, frontier_ts, frontier_seq = state.get
-            stack, pending = _rows(stack_rows), _rows(pending_rows)
-            frontier = None if frontier_ts is None else (pd.Timestamp(frontier_ts), int(frontier_seq))
-        known = {int(e["seq"]) for e in pending}
-        out = []
-        for frame in batches:
-            for rec in frame[EVENT_FIELDS].to_dict("records"):
-                event = {k: _none(v) for k, v in rec.items()}
-                event["seq"] = int(event["seq"])
-                if event["seq"] in known:
-                    continue
-                if frontier is not None and _key(event) <= frontier:
-                    out.append({"owner_id": owner_id, "stop_seq": event["seq"], "end_ts": event["ts"]})
-                    continue
-                known.add(event["seq"])
-                pending.append(event)
-        if pending:
-            horizon = max(pd.Timestamp(e["ts"]) for e in pending) - lateness
-            stack, pending, emitted, last = settle(owner_id, stack, pending, horizon)
-            out.extend(emitted)
-            frontier = last or frontier
-        state.update((
-            [_stored(e, ("seq", "ts", "category", "task", "comment")) for e in stack],
-            [_stored(e, EVENT_FIELDS) for e in pending],
-            None if frontier is None else frontier[0].to_pydatetime(),
-            None if frontier is None else frontier[1],
-        ))
-        if out:
-            yield _frame(out)
-
-    return step
-
-
-def flush_owner(owner_id: int, stack_rows, pending_rows) -> list:
-    """Settle every pending event of one owner's saved state (end of input)."""
-    stack = _rows(stack_rows)
-    pending = _rows(pending_rows)
-    _, _, emitted, _ = settle(owner_id, stack, pending, None)
-    return emitted
-
-
-def flush_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` over saved state rows: the entries of every owner's pending tail."""
-    for frame in frames:
-        rows = []
-        for rec in frame.to_dict("records"):
-            rows.extend(flush_owner(_none(rec["owner_id"]), rec["stack"], rec["pending"]))
-        if rows:
-            yield _frame(rows)
+WAITING = "us long, action string, category int, task string, comment string, before long"
+OPEN = "seq long, us long, category int, task string, comment string"
+
+
+def settled(owner: int, opened: tuple | None, event: tuple, kind: str) -> Row:
+    """An output row for ``event`` and the open timer that it closes, both as (us, seq, action, details...)."""
+    start_us, start_seq, _, *before = opened or (None,) * 6
+    us, seq, _, *after = event
+    names = [column.split()[0] for column in SETTLED.split(", ")]
+    return Row(**dict(zip(names, (owner, start_seq, seq, start_us, us, *before, *after, kind), strict=True)))
+
+
+class TimerProcessor(StatefulProcessor):
+    """Rows in have ``owner_id, us, seq, action`` and the event's details; rows out are ``SETTLED``."""
+
+    def __init__(self, lateness: int):
+        self.lateness = lateness
+
+    def init(self, handle) -> None:
+        self.progress = handle.getValueState("progress", "newest long, us long, seq long, depth long")
+        self.hours = handle.getMapState("hours", "hour long", "seq long")
+        self.waiting = handle.getMapState("waiting", "seq long", WAITING)
+        self.open = handle.getMapState("open", "level long", OPEN)
+
+    def due(self, hours: dict[int, int], horizon: int) -> Iterator[tuple]:
+        """Take the waiting events up to ``horizon`` out of the state."""
+        for hour in [h for h in hours if h * HOUR <= horizon]:
+            seq, later = hours.pop(hour), []
+            while seq is not None:
+                us, action, *details, before = self.waiting.getValue((seq,))
+                if us <= horizon:
+                    self.waiting.removeKey((seq,))
+                    yield us, seq, action, *details
+                else:
+                    later.append((us, seq, action, *details))
+                seq = before
+            self.hours.removeKey((hour,))
+            self.hold(hours, later)
+
+    def hold(self, hours: dict[int, int], events: list[tuple]) -> None:
+        """Let events wait in the state."""
+        for us, seq, action, *details in events:
+            hour = us // HOUR
+            self.waiting.updateValue((seq,), (us, action, *details, hours.get(hour)))
+            hours[hour] = seq
+        for hour in {event[0] // HOUR for event in events}:
+            self.hours.updateValue((hour,), (hours[hour],))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        owner = key[0]
+        newest, *last, depth = self.progress.get() or (None, None, None, 0)
+        # As many as the allowed lateness has hours.
+        hours = {hour: seq for (hour,), (seq,) in self.hours.iterator()} if newest is not None else {}
+        fresh = {}
+        for row in rows:
+            event = (row.us, row.seq, row.action, row.category, row.task, row.comment)
+            if last[0] is not None and event[:2] <= tuple(last):
+                yield settled(owner, None, event, "late")
+            elif row.seq not in fresh and not (row.us // HOUR in hours and self.waiting.containsKey((row.seq,))):
+                fresh[row.seq] = event
+                newest = row.us if newest is None else max(newest, row.us)
+        if not fresh:
+            return
+        horizon = newest - self.lateness
+        events = sorted([*self.due(hours, horizon), *(e for e in fresh.values() if e[0] <= horizon)], key=lambda e: e[:2])
+        self.hold(hours, [e for e in fresh.values() if e[0] > horizon])
+        opened = []  # timers opened by this batch; those before it are in the state
+        for event in events:
+            if event[2] == "start":
+                opened.append(event)
+            elif opened:
+                yield settled(owner, opened.pop(), event, event[2])
+            elif depth:
+                seq, us, *details = self.open.getValue((depth,))
+                self.open.removeKey((depth,))
+                depth -= 1
+                yield settled(owner, (us, seq, "start", *details), event, event[2])
+            else:
+                yield settled(owner, None, event, "ignored")
+        for us, seq, _, *details in opened:
+            depth += 1
+            self.open.updateValue((depth,), (seq, us, *details))
+        if events:
+            last = events[-1][:2]
+        self.progress.update((newest, *last, depth))
+
+    def close(self) -> None:
+        """Nothing is held outside of the state."""
