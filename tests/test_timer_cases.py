@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from tests.fixtures import dims, fact, ledger
+from timeledger.functions.numbering import in_slices, number_rows
 from timeledger.model import TIMER_EVENTS
 from timeledger.operators import timers as TM
 
@@ -89,3 +90,32 @@ def test_latest_open_timer_and_cancel(spark):
     assert sorted((r.owner_id, r.id) for r in TM.latest_open_timer(led).collect()) == [(1, 2), (2, 4)]
     cancels = spark.createDataFrame([(1, 9, T0, "cancel", "")], TIMER_EVENTS)
     assert sorted(r.id for r in TM.cancel_timers(led, cancels).collect()) == [1, 3, 4]
+
+
+def test_pairing_of_one_crowded_day(spark):
+    """Thousands of made-up events of one owner on one day, cut into several slices."""
+    rng = random.Random(9)
+    rows = [(1, i, T0 + dt.timedelta(seconds=rng.randrange(30_000)), rng.choice(["start", "stop", "cancel", "start"]), "") for i in range(5000)]
+    rows += [(2, 9000 + i, T0 + dt.timedelta(seconds=i), rng.choice(["start", "stop"]), "") for i in range(50)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        slices = in_slices(events(spark, rows), ["owner_id", "ts", "seq"]).where("owner_id = 1").select("_slice").distinct().count()
+        got = {r.start_seq: r.end_seq for r in TM.pair_timers(events(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert slices > 2 and got == stack_pairs(rows)
+
+
+def test_numbering_of_one_crowded_day(spark):
+    """Ids of one owner's rows count up in order, though several tasks number them."""
+    rng = random.Random(10)
+    rows = [(1, T0 + dt.timedelta(seconds=rng.randrange(500)), i, 40) for i in range(3000)] + [(2, T0, i, 7) for i in range(5)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "owner_id long, ts timestamp_ntz, seq long, base long")
+        found = number_rows(df, by=["owner_id"], order=["ts", "seq"], out="id", base="base").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for owner, base in ((1, 40), (2, 7)):
+        own = sorted((r.ts, r.seq, r.id) for r in found if r.owner_id == owner)
+        assert [r[2] for r in own] == [*range(base + 1, base + 1 + len(own))]

@@ -191,8 +191,10 @@ def merge_replica(master: Ledger, replica: Ledger, conflicts: DataFrame | None =
     ).distinct()
     task_base = master.tasks.agg(F.coalesce(F.max("id"), F.lit(-1))).scalar()
     new_tasks = number_rows(
-        task_rows.withColumn("_all", F.lit(0)).withColumn("_base", task_base),
-        by=["_all"], order=["old_id"], chunk=[], out="id", base="_base",
+        task_rows.withColumn("_all", F.lit(0))
+        .withColumn("_base", task_base)
+        .withColumn("_chunk", F.floor(F.col("old_id") / ID_CHUNK)),
+        by=["_all"], order=["old_id"], chunk=["_chunk"], out="id", base="_base",
     ).drop("_all").join(master_keys, F.col("user_key") == F.col("_held"), "left").withColumn(
         "user_key", F.when(F.col("_held").isNull(), F.col("user_key"))
     )

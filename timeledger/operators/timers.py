@@ -13,11 +13,12 @@ stack, pairing uses the stack depth as a running sum:
 4. at any level starts and ends alternate, so the event following a start
    at its level is the end that closes it.
 
-The running sums are computed per owner and day, then shifted by a small
-per-owner window over the day totals, and the "next event at this level" is
-found per owner, level and day, with a per-owner-and-level window over the
-days only for events whose successor lies on a later day.  No window ever
-spans an owner's whole history.
+The events are sorted once and cut into slices of about equal size, whoever they belong to
+(:func:`timeledger.functions.numbering.in_slices`).  The running sums are computed per owner and
+slice, then shifted by a small per-owner window over the slices' totals: how many timers a slice
+leaves open and how many of its stops close earlier ones.  The "next event at this level" is found
+per owner, level and slice, with a window over the slices only for events whose successor lies in
+a later one.  So one owner's events, even those of a single day, are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.functions import elapsed_hours
+from timeledger.functions.numbering import in_slices
 from timeledger.model import Ledger, Policy
 from timeledger.operators.entries import parse_entry_text
 
@@ -61,24 +63,25 @@ def start_timers(events: DataFrame, categories: DataFrame, tasks: DataFrame) ->
 def _depths(events: DataFrame) -> DataFrame:
     """Stack depth before and after every event, per owner in ``(ts, seq)`` order."""
     step = F.when(F.col("action") == "start", F.lit(1)).otherwise(F.lit(-1))
-    e = events.select("owner_id", "seq", "ts", "action", F.to_date("ts").alias("_day"), step.alias("_step"))
-    in_day = Window.partitionBy("owner_id", "_day").orderBy("ts", "seq")
-    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    e = in_slices(events.select("owner_id", "seq", "ts", "action"), ["owner_id", "ts", "seq"])
+    e = e.withColumn("_step", step).drop("_place")
+    in_slice = Window.partitionBy("owner_id", "_slice").orderBy("ts", "seq")
+    running = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     e = e.withColumn("_local_run", F.sum("_step").over(running))
     e = e.withColumn("_local_min", F.min("_local_run").over(running))
-    days = e.groupBy("owner_id", "_day").agg(
-        F.sum("_step").alias("_day_sum"), F.min("_local_run").alias("_day_min")
-    )
-    before = Window.partitionBy("owner_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_offset", F.coalesce(F.sum("_day_sum").over(before), F.lit(0)))
-    days = days.withColumn("_abs_min", F.col("_offset") + F.col("_day_min"))
-    days = days.withColumn("_prior_min", F.min("_abs_min").over(before))
-    e = e.join(days.select("owner_id", "_day", "_offset", "_prior_min"), ["owner_id", "_day"])
+    slices = e.groupBy("owner_id", "_slice").agg(
+        F.sum("_step").alias("_sum"), F.min("_local_run").alias("_slice_min")
+    )
+    before = Window.partitionBy("owner_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    slices = slices.withColumn("_abs_min", F.col("_offset") + F.col("_slice_min"))
+    slices = slices.withColumn("_prior_min", F.min("_abs_min").over(before))
+    e = e.join(slices.select("owner_id", "_slice", "_offset", "_prior_min"), ["owner_id", "_slice"])
     run = F.col("_offset") + F.col("_local_run")
     run_min = F.least(F.coalesce(F.col("_prior_min"), F.lit(_BIG)), F.col("_offset") + F.col("_local_min"))
     e = e.withColumn("depth", run - F.least(F.lit(0), run_min))
-    day_start_depth = F.col("_offset") - F.least(F.lit(0), F.coalesce(F.col("_prior_min"), F.lit(0)))
-    e = e.withColumn("depth_before", F.coalesce(F.lag("depth").over(in_day), day_start_depth))
+    start_depth = F.col("_offset") - F.least(F.lit(0), F.coalesce(F.col("_prior_min"), F.lit(0)))
+    e = e.withColumn("depth_before", F.coalesce(F.lag("depth").over(in_slice), start_depth))
     level = F.when(F.col("action") == "start", F.col("depth")).otherwise(F.col("depth_before"))
     return e.withColumn("level", level).drop("_offset", "_prior_min", "_local_run", "_local_min", "_step")
 
@@ -89,19 +92,19 @@ def pair_timers(events: DataFrame) -> DataFrame:
     ``events`` must already hold each ``seq`` once (:func:`distinct_events`).
     """
     leveled = _depths(events).where(F.col("level") > 0)
-    in_level_day = Window.partitionBy("owner_id", "level", "_day").orderBy("ts", "seq")
+    in_part = Window.partitionBy("owner_id", "level", "_slice").orderBy("ts", "seq")
     leveled = (
-        leveled.withColumn("_next_seq", F.lead("seq").over(in_level_day))
-        .withColumn("_next_action", F.lead("action").over(in_level_day))
+        leveled.withColumn("_next_seq", F.lead("seq").over(in_part))
+        .withColumn("_next_action", F.lead("action").over(in_part))
     )
-    firsts = leveled.groupBy("owner_id", "level", "_day").agg(
+    firsts = leveled.groupBy("owner_id", "level", "_slice").agg(
         F.min_by(F.struct("seq", "action"), F.struct("ts", "seq")).alias("_first")
     )
-    following = Window.partitionBy("owner_id", "level").orderBy("_day")
+    following = Window.partitionBy("owner_id", "level").orderBy("_slice")
     firsts = firsts.select(
-        "owner_id", "level", "_day", F.lead("_first").over(following).alias("_later_first")
+        "owner_id", "level", "_slice", F.lead("_first").over(following).alias("_later_first")
     )
-    starts = leveled.where(F.col("action") == "start").join(firsts, ["owner_id", "level", "_day"])
+    starts = leveled.where(F.col("action") == "start").join(firsts, ["owner_id", "level", "_slice"])
     next_seq = F.coalesce(F.col("_next_seq"), F.col("_later_first.seq"))
     next_action = F.when(F.col("_next_seq").isNotNull(), F.col("_next_action")).otherwise(
         F.col("_later_first.action")

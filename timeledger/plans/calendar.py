@@ -64,7 +64,7 @@ def ingest_calendar(
         .withColumnRenamed("start_ts", "_order_ts")
         .drop("end_ts")
     )
-    fresh = L.new_facts(facts, ledger.time_log, order=["date", "_order_ts", "event_id"], chunk=["date"])
+    fresh = L.new_facts(facts, ledger.time_log, order=["date", "_order_ts", "event_id"])
     new_facts = materialize(L.as_facts(fresh), "new_facts")
     return CalendarImport(
         time_log=ledger.time_log.select(*L.FACT_COLUMNS).unionByName(new_facts),

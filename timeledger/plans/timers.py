@@ -48,10 +48,10 @@ def ingest_timer_events(
         F.lit(None).cast("timestamp_ntz").alias("end_ts"), "category", "task", "comment",
         F.col("start_ts").alias("_ts"), F.col("seq").alias("_seq"),
     )
-    entries = materialize(done.unionByName(still_open), "timer_entries").withColumn("_day", F.to_date("_ts"))
+    entries = materialize(done.unionByName(still_open), "timer_entries")
     entries = resolve_keys(entries, ledger.categories, ledger.tasks)
     # Facts and their sessions are numbered in the same order, so one rank serves both.
-    ranked = number_rows(entries, by=["owner_id"], order=["_ts", "_seq"], chunk=["_day"], out="_rank")
+    ranked = number_rows(entries, by=["owner_id"], order=["_ts", "_seq"], out="_rank")
     ranked = L.with_owner_base(L.with_owner_base(ranked, ledger.time_log, "_fact_base"), ledger.sessions, "_session_base")
     ranked = materialize(
         ranked.withColumn("id", F.col("_fact_base") + F.col("_rank")).withColumn(
