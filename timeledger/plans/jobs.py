@@ -9,6 +9,7 @@ session's checkpoint directory (see :mod:`timeledger.sources.sinks`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from timeledger.operators import reconcile as reconcile_ops
 from timeledger.operators import reports
 from timeledger.operators import timers as timer_ops
 from timeledger.plans import calendar as calendar_plan
+from timeledger.plans import inbox
 from timeledger.plans import load as load_plan
 from timeledger.plans import reconcile as reconcile_plan
 from timeledger.plans import timers as timer_plan
@@ -43,6 +45,8 @@ CURSOR_DATE = dt.date(2024, 6, 12)
 REPORT_DATE = dt.date(2024, 12, 31)
 # The last day of the ledger's last full week, up to which missing timecards are listed.
 LAST_FULL_WEEK = dt.date(2024, 12, 29)
+# When the inbox is loaded, besides a last time with all that has arrived.
+LOAD_TIMES = (dt.datetime(2023, 7, 1), dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))
 # What the sessions of a full load say about who made them.
 LOADER = Origin(app_version="0.10.0", user="ledger-load", platform="linux")
 
@@ -178,15 +182,8 @@ def record_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_typed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The next ledger is written whole, beside the record of committed batches; returns its time_log."""
-    ledger = load_ledger(spark, folder)
-    result = typed.ingest_typed_lines(
-        read_table(spark, folder, "entry_lines"), ledger, materialize=sinks.store_in(spark)
-    )
-    sinks.write_table(result.rejects, sinks.fresh_path(spark, "rejected_lines"))
-    stored, path = sinks.save_ledger(spark, ledger.with_(time_log=result.time_log, sessions=result.sessions))
-    sinks.write_table(result.committed, f"{path}/committed_batches.parquet")
-    return stored.time_log
+    """The time_log after committing the typed lines of a folder to the ledger in it."""
+    return inbox.commit_typed_lines(spark, read_table(spark, folder, "entry_lines"), folder)[0]
 
 
 def typed_lines_timecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,14 +348,30 @@ def load_arrivals(spark: SparkSession, folder: str, origin: Origin = LOADER) ->
         CALENDAR_POLICY,
         materialize=sinks.store_in(spark),
         origin=origin,
+        committed=sinks.read_if_written(spark, f"{folder}/{inbox.COMMITTED}"),
     )
     for name, rejects in loaded.rejects.items():
         sinks.write_table(rejects, sinks.fresh_path(spark, f"rejected_{name}"))
-    _, path = sinks.save_ledger(spark, loaded.ledger)
-    sinks.write_table(loaded.committed, f"{path}/committed_batches.parquet")
+    sinks.save_ledger(spark, loaded.ledger, {inbox.COMMITTED: loaded.committed})
     return loaded.sessions_made
 
 
+def scheduled_loads(spark: SparkSession, folder: str, times: tuple[dt.datetime, ...] = LOAD_TIMES) -> DataFrame:
+    """Typed lines and timesheets loaded at each of ``times`` and once more at the end; returns the sessions that each run made.
+
+    Every run finds the whole inbox up to its time again, and commits only what is new.
+    """
+    lines, files = (read_table(spark, folder, name) for name in ("entry_lines", "timesheet_files"))
+    made = []
+    for run, before in enumerate([*times, None], 1):
+        loaded = inbox.load_inbox(spark, folder, lines, files, before)
+        folder = loaded.folder
+        made.append(loaded.sessions_made.select(
+            F.lit(run).alias("run"), "owner_id", "id", "ts", "input_type", "facts", "hours"
+        ))
+    return reduce(DataFrame.unionByName, made)
+
+
 # ------------------------------------------------------------------ replicas
 
 

@@ -11,6 +11,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from timeledger.model import SCHEMAS, Ledger, load_ledger
@@ -55,13 +56,28 @@ def write_and_reload(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def save_ledger(spark: SparkSession, ledger: Ledger) -> tuple[Ledger, str]:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def save_ledger(
+    spark: SparkSession, ledger: Ledger, records: dict[str, DataFrame] | None = None
+) -> tuple[Ledger, str]:
     """Write all tables of ``ledger`` whole to one fresh folder; returns the stored ledger and the folder.
 
-    The folder can be read with :func:`timeledger.model.load_ledger`.  The facts are
-    written last, so a ledger that has them is complete.
+    The folder can be read with :func:`timeledger.model.load_ledger`.  ``records`` are further
+    tables by file name, such as what the ledger already includes.  The facts are written
+    last, so a ledger that has them is complete.
     """
     folder = fresh_path(spark, "ledger")
+    for name, table in (records or {}).items():
+        write_table(table, f"{folder}/{name}")
     for name in ("categories", "tasks", "sessions", "time_log"):
         write_table(getattr(ledger, name).select(*SCHEMAS[name].names), f"{folder}/{name}.parquet")
     log.info("ledger written to %s", folder)
