@@ -6,10 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tests.fixtures import fact, ledger
-from timeledger.model import TIMESHEET_FILES
+from tests.fixtures import dims, fact, ledger
+from timeledger.model import ENTRY_LINES, TIMESHEET_FILES
 from timeledger.operators import reports
 from timeledger.plans import jobs
+from timeledger.plans.typed_lines import stage_typed_lines
 from timeledger.sources import exports, sinks
 from timeledger.sources.timesheets import RECORD_COLUMNS, csv_records, read_timesheet_csv
 
@@ -57,6 +58,33 @@ def test_export_imports_back_unchanged(spark):
     assert got == want
 
 
+def test_long_exports_are_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_RECORDS", 10)
+    led = ledger(spark, [fact(1, i, "2024-06-12", 1.0, comment=f"{i}, with\nbreak") for i in range(45)])
+    path = sinks.fresh_path(spark, "export-test")
+    assert exports.export_csv(reports.denormalize_log(led), path) == 45
+    assert len([f for f in os.listdir(f"{path.replace('file:', '')}/owner_id=1") if f.endswith(".csv")]) >= 5
+    back = exports.read_back_csv_export(spark, path)
+    assert sorted(r.comment for r in back.collect()) == sorted(f"{i}, with\nbreak" for i in range(45))
+
+
+def test_tab_separated_lines(spark):
+    """Lines worked out by hand from typed entries made up for the test."""
+    cats, tasks = dims(spark)
+    typed = [(7, 1, 1, UPLOADED, "1.5 3 i inbox, \"all\""), (7, 1, 2, UPLOADED, "2"), (7, 1, 3, UPLOADED, "12"), (8, 2, 1, UPLOADED, "0.25 4")]
+    lines = exports.tsv_lines(stage_typed_lines(spark.createDataFrame(typed, ENTRY_LINES), cats, tasks).staged)
+    expected = {
+        (7, 1, 1): "2024-07-01\t1.5\tIncidental\tEmail\tinbox, \"all\"",
+        (7, 1, 2): "2024-07-01\t2.0\tDefault Task\tDeep Work\t",
+        (8, 2, 1): "2024-07-01\t0.25\tDefault Task\tMeetings\t",
+    }
+    assert {(r.owner_id, r.batch_id, r.seq): r.line for r in lines.collect()} == expected
+    path = sinks.fresh_path(spark, "tsv-test")
+    exports.export_tsv(lines, path)
+    written = spark.read.text(path).collect()
+    assert sorted((r.owner_id, r.value) for r in written) == sorted((k[0], v) for k, v in expected.items())
+
+
 def test_fields_match_python_csv_on_random_files(spark):
     import csv
     import io

@@ -128,23 +128,26 @@ def close_timers(
     stop, else the start, else the defaults; the non-empty comments are
     joined, start first (NULL when both are empty).
     """
-    return finish_pairs(join_pairs(pairs, parse_timer_args(events, categories, tasks)), policy)
+    joined = join_pairs(pairs, events, {"args": "_args"})
+    for side in "01":
+        parsed = parse_timer_args(joined.withColumnRenamed(f"_args{side}", "args"), categories, tasks)
+        joined = parsed.drop("args").withColumnsRenamed({name: f"{short}{side}" for name, short in PARSED.items()})
+    return finish_pairs(joined, policy)
 
 
-def join_pairs(pairs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The pairs closed by a stop with the times and arguments of both events, from the ``parsed`` events."""
+#: The parsed arguments of a timer event, and what they are called in a pair, before 0 (start) or 1 (stop).
+PARSED = {"category": "_c", "task": "_t", "comment": "_m"}
+
+
+def join_pairs(pairs: DataFrame, events: DataFrame, fields: dict[str, str] = PARSED) -> DataFrame:
+    """The pairs closed by a stop, with the times and ``fields`` of both events."""
     closed = pairs.where(F.col("end_action") == "stop").select(
         "owner_id", "start_seq", F.col("end_seq").alias("stop_seq")
     )
-    start = parsed.select(
-        F.col("seq").alias("start_seq"), F.col("ts").alias("start_ts"),
-        F.col("category").alias("_c0"), F.col("task").alias("_t0"), F.col("comment").alias("_m0"),
-    )
-    stop = parsed.select(
-        F.col("seq").alias("stop_seq"), F.col("ts").alias("end_ts"),
-        F.col("category").alias("_c1"), F.col("task").alias("_t1"), F.col("comment").alias("_m1"),
-    )
-    return closed.join(start, "start_seq").join(stop, "stop_seq")
+    for side, seq, ts in (("0", "start_seq", "start_ts"), ("1", "stop_seq", "end_ts")):
+        own = [F.col(name).alias(f"{short}{side}") for name, short in fields.items()]
+        closed = closed.join(events.select(F.col("seq").alias(seq), F.col("ts").alias(ts), *own), seq)
+    return closed
 
 
 def finish_pairs(joined: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.sources.timesheets import read_timesheet_files, read_timesheet_folder, timesheet_records
 
 CSV_HEADER = ["Date", "Duration", "Task", "Category", "Comment"]
+#: Records in a file at most; an import reads each file as one text.
+FILE_RECORDS = 100_000
 
 
 def csv_export_rows(denormalized: DataFrame) -> DataFrame:
@@ -26,17 +28,16 @@ def export_csv(denormalized: DataFrame, path: str) -> int:
     """Write one CSV timesheet folder per owner (``owner_id=<id>``) under ``path``.
 
     Fields are quoted only when they hold a comma, a quote or a line break,
-    quotes are doubled and text is written verbatim.  Returns the number of
-    records written; nothing is written when there are none.
+    quotes are doubled and text is written verbatim.  Owners with many records get
+    several files.  Returns the number of records written, which is counted as they are.
     """
-    rows = csv_export_rows(denormalized)
-    count = rows.count()
-    if count == 0:
-        return 0
+    written = Observation("written")
+    rows = csv_export_rows(denormalized).hint("rebalance", "owner_id")
     (
-        rows.hint("rebalance", "owner_id")
+        rows.observe(written, F.count("*").alias("rows"))
         .write.mode("errorifexists")
         .partitionBy("owner_id")
+        .option("maxRecordsPerFile", FILE_RECORDS)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -46,7 +47,7 @@ def export_csv(denormalized: DataFrame, path: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return count
+    return written.get["rows"]
 
 
 #: What ``read_back_csv_export`` returns.
