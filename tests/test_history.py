@@ -1,9 +1,11 @@
 """Reports over time on small ledgers with hand-worked results."""
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
 
 from tests.fixtures import fact, ledger
-from timeledger.operators import codes, history
+from timeledger.operators import codes, history, overlaps
 from timeledger.operators.reports import weekly_timecard
 
 TASKS = [(0, "i", "Incidental"), (1, None, "Build"), (2, "b", "Build"), (3, "t", "Test"), (4, None, None), (5, None, None)]
@@ -67,3 +69,40 @@ def test_tasks_of_one_name_become_one(spark):
     merged = codes.merge_duplicate_tasks(ledger(spark, facts, tasks=TASKS))
     assert [t for _, t in sorted((r.id, r.task_id) for r in merged.time_log.collect())] == [0, 1, 1, None, 77, 5]
     assert {r.id: r.user_key for r in merged.tasks.collect()} == {0: "i", 1: "b", 3: "t", 4: None, 5: None}
+
+
+def test_deep_work_goal_is_reached_and_lost(spark):
+    """150 hours on each of two days: met from the second until the first drops out, 366 days after it."""
+    facts = [fact(1, 1, "2023-01-01", 1.0, category_id=1), fact(1, 2, "2023-02-01", 150.0), fact(1, 3, "2023-03-01", 100.0),
+             fact(1, 4, "2023-03-01", 50.0), fact(1, 5, "2023-03-01", float("nan")), fact(2, 1, "2025-01-01", 400.0)]
+    day = dt.date.fromisoformat
+    periods = history.deep_work_goal_periods(ledger(spark, facts), day("2024-12-31"))
+    assert rows(periods, "owner_id", "first_day", "last_day", "goal_met", "recent_hours") == [
+        (1, day("2023-01-01"), day("2023-02-28"), False, 150.0),
+        (1, day("2023-03-01"), day("2024-02-01"), True, 300.0),
+        (1, day("2024-02-02"), day("2024-12-31"), False, 0.0),
+    ]
+
+
+def test_double_counted_hours(spark):
+    """Timers made up for the test, in many slices, against the minutes of each day."""
+    rng = random.Random(4)
+    begin = dt.datetime(2024, 3, 1)
+    facts, minutes, hours, timers = [], defaultdict(set), Counter(), Counter()
+    for i in range(400):
+        start = begin + dt.timedelta(minutes=rng.randrange(6 * 1440))
+        length = rng.choice([0, 1, 30, 90, 2000])
+        facts.append(fact(i % 2, i, start.date(), 1.0, start=start, end=start + dt.timedelta(minutes=length)))
+        ran = [start + dt.timedelta(minutes=m) for m in range(length)]
+        for at in ran:
+            minutes[i % 2, at.date()].add(at)
+            hours[i % 2, at.date()] += 1
+        timers.update({(i % 2, at.date()) for at in ran})
+    facts.append(fact(1, 999, "2024-03-01", 1.0, start=begin))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = overlaps.double_counted_hours(ledger(spark, facts).time_log).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = {(r.owner_id, r.date): (r.timers, round(r.timer_hours * 60), round(r.clock_hours * 60)) for r in found}
+    assert found == {key: (timers[key], hours[key], len(minutes[key])) for key in minutes}

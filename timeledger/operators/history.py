@@ -120,3 +120,38 @@ def restated_timecards(ledger: Ledger, policy: Policy = Policy()) -> DataFrame:
         F.coalesce("current", F.lit(0.0)).alias("current_hours"),
         "late_facts",
     )
+
+
+def deep_work_goal_periods(ledger: Ledger, as_of: dt.date, policy: Policy = Policy()) -> DataFrame:
+    """Unbroken periods in which an owner met, or missed, the yearly deep-work goal, up to ``as_of``.
+
+    A day counts the deep-work hours of the 365 days before it and its own.  That sum only
+    changes when hours are added and 366 days later, so only those days are looked at: a
+    few rows for each owner, however many facts they have.
+    """
+    deep = ledger.categories.where(F.col("name") == policy.deep_work_category).select(F.col("id").alias("category_id"))
+    facts = ledger.time_log.where(F.abs("duration") < float("inf")).join(deep, "category_id", "left_semi")
+    hours = facts.groupBy("owner_id", "date").agg(F.sum("duration").alias("hours"))
+    changes = F.array(
+        F.struct(F.col("date").alias("day"), F.col("hours").alias("change")),
+        F.struct(F.date_add("date", 366).alias("day"), (-F.col("hours")).alias("change")),
+    )
+    first = ledger.time_log.groupBy("owner_id").agg(F.min("date").alias("day")).withColumn("change", F.lit(0.0))
+    days = hours.select("owner_id", F.inline(changes)).unionByName(first).where(F.col("day") <= F.lit(as_of))
+    days = days.groupBy("owner_id", "day").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("owner_id").orderBy("day")
+    days = days.select(
+        "owner_id",
+        "day",
+        F.sum("change").over(order).alias("recent"),
+        F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(as_of)).alias("until"),
+    ).withColumn("goal_met", F.col("recent") >= policy.deep_work_goal_hours - 1e-6)
+    turned = F.coalesce(F.col("goal_met") != F.lag("goal_met").over(order), F.lit(True))
+    periods = days.withColumn("turned", turned.cast("int")).withColumn("period", F.sum("turned").over(order))
+    recent = F.max_by("recent", "day")
+    return periods.groupBy("owner_id", "period").agg(
+        F.min("day").alias("first_day"),
+        F.max("until").alias("last_day"),
+        F.first("goal_met").alias("goal_met"),
+        F.when(F.abs(recent) < NO_CHANGE, 0.0).otherwise(recent).alias("recent_hours"),
+    ).drop("period")

@@ -20,6 +20,7 @@ from timeledger.operators import codes
 from timeledger.operators import entries as entry_ops
 from timeledger.operators import history
 from timeledger.operators import ledger as ledger_ops
+from timeledger.operators import overlaps
 from timeledger.operators import reconcile as reconcile_ops
 from timeledger.operators import reports
 from timeledger.operators import timers as timer_ops
@@ -101,6 +102,10 @@ def unreported_weeks(spark: SparkSession, folder: str, as_of=LAST_FULL_WEEK) ->
     return history.unreported_weeks(load_ledger(spark, folder), as_of)
 
 
+def deep_work_goal_periods(spark: SparkSession, folder: str, as_of=REPORT_DATE) -> DataFrame:
+    return history.deep_work_goal_periods(load_ledger(spark, folder), as_of)
+
+
 def planned_vs_logged(spark: SparkSession, folder: str) -> DataFrame:
     return history.planned_vs_logged(calendar_to_entries(spark, folder), load_ledger(spark, folder))
 
@@ -337,6 +342,13 @@ def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
     return stored.time_log
 
 
+def double_counted_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of timers against hours on the clock, in the ledger with the folder's timer events."""
+    events = read_table(spark, folder, "timer_events")
+    result = timer_plan.ingest_timer_events(events, load_ledger(spark, folder), materialize=sinks.store_in(spark))
+    return overlaps.double_counted_hours(result.time_log)
+
+
 # ------------------------------------------------------------ all that arrived
 
 
