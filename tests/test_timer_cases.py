@@ -7,6 +7,8 @@ from tests.fixtures import dims, fact, ledger
 from timeledger.functions.numbering import in_slices, number_rows
 from timeledger.model import TIMER_EVENTS
 from timeledger.operators import timers as TM
+from timeledger.plans.timers import finish_open_timers, ingest_timer_events
+from timeledger.sources.sinks import store_in
 
 T0 = dt.datetime(2024, 6, 10, 9, 0)
 
@@ -119,3 +121,72 @@ def test_numbering_of_one_crowded_day(spark):
     for owner, base in ((1, 40), (2, 7)):
         own = sorted((r.ts, r.seq, r.id) for r in found if r.owner_id == owner)
         assert [r[2] for r in own] == [*range(base + 1, base + 1 + len(own))]
+
+
+def replay_with_running(facts, rows, top_session):
+    """Each owner's events against a stack that the ledger's running timers are on; facts by (owner, id)."""
+    out = {(f[0], f[1]): (f[3], f[4], f[5], f[6], f[7], f[9]) for f in facts}
+    for owner in {r[0] for r in rows}:
+        running = [(f[8], 0, f[1], "start", f) for f in facts if f[0] == owner and f[3] == 0]
+        stack, made = [], []
+        for ts, late, seq, action, what in sorted(
+            running + [(r[2], 1, r[1], r[3], r[4]) for r in set(rows) if r[0] == owner], key=lambda e: e[:3]
+        ):
+            if action == "start":
+                stack.append((ts, late, seq, what))
+            elif stack:
+                begun, is_event, number, start = stack.pop()
+                if action == "cancel":
+                    out.pop((owner, number), None) if not is_event else None
+                else:
+                    made.append((ts, seq, begun, None if is_event else number, start, what))
+        made += [(ts, seq, ts, None, what, None) for ts, is_event, seq, what in stack if is_event]
+        top = max((f[1] for f in facts if f[0] == owner), default=0)
+        for place, (ts, seq, begun, number, start, stop) in enumerate(sorted(made, key=lambda m: m[:2]), 1):
+            session = top_session + place
+            hours = (ts - begun).total_seconds() / 3600
+            if number is None:
+                top += 1
+                ids = (None, None) if stop is None else (0, 1)
+                out[owner, top] = (hours, *ids, session, " ".join(filter(None, [start, stop])) or (None if stop is not None else ""), None if stop is None else ts)
+            else:
+                own = start[4] if start[4] in (0, 1, 2) else 0, start[5] if start[5] in (0, 1) else 1
+                out[owner, number] = (hours, *own, session, " ".join(filter(None, [start[7], stop])) or None, ts)
+    return out
+
+
+def test_running_timers_are_finished_as_on_a_stack(spark):
+    """Made-up random events and running timers; some timers start at the time of an event, some have unknown codes."""
+    rng = random.Random(4)
+    hour = lambda: T0 + dt.timedelta(hours=rng.randrange(40))
+    facts, rows = [], []
+    for owner in range(1, 25):
+        facts += [
+            fact(owner, i, T0.date(), 0.0, rng.choice([0, 2, 77, None]), rng.choice([0, 5, None]), 1, rng.choice([None, "", "plan"]), hour())
+            for i in range(1, rng.randint(1, 6))
+        ]
+        facts.append(fact(owner, 9, T0.date(), 2.0, session_id=2, start=T0, end=T0))
+        rows += [(owner, 100 * owner + i, hour(), rng.choice(["start", "stop", "stop", "cancel"]), rng.choice(["", "word"])) for i in range(rng.randint(0, 9))]
+    sessions = [(owner, i, None, "u", "p", T0, kind) for owner in range(1, 25) for i, kind in ((1, "command"), (2, "user"))]
+    tasks = [(0, "i", "Incidental"), (1, "d", "Default Task"), (5, None, "Retired")]
+    led = ledger(spark, facts, tasks=tasks, sessions=sessions)
+    result = finish_open_timers(spark.createDataFrame(rows + rows[:9], TIMER_EVENTS), led, materialize=store_in(spark))
+    got = {(r.owner_id, r.id): (r.duration, r.category_id, r.task_id, r.session_id, r.comment, r.end_ts) for r in result.time_log.collect()}
+    assert got == replay_with_running(facts, rows, top_session=2)
+    made = result.sessions.where("id > 2")
+    assert made.count() == result.new_facts.count() == made.where("input_type = 'command'").distinct().count()
+
+
+def test_a_stop_with_codes_replaces_those_of_a_running_timer(spark):
+    sessions = [(1, 4, None, "u", "p", T0, "command")]
+    led = ledger(spark, [fact(1, 3, "2024-06-10", 0.0, 1, 1, 4, "draft", T0)], sessions=sessions)
+    stop = spark.createDataFrame([(1, 8, T0 + dt.timedelta(hours=15.5), "stop", "4 i sent")], TIMER_EVENTS)
+    [r] = finish_open_timers(stop, led).time_log.collect()
+    assert tuple(r) == (1, 3, dt.date(2024, 6, 11), 15.5, 2, 0, 5, "draft sent", T0, T0 + dt.timedelta(hours=15.5))
+
+
+def test_without_running_timers_events_are_loaded_as_usual(spark):
+    led = ledger(spark, [fact(1, 3, "2024-06-10", 1.0)])
+    rows = [(1, i, T0 + dt.timedelta(hours=i), action, "3 x") for i, action in enumerate(["stop", "start", "start", "stop", "start", "cancel"])]
+    loaded = [plan(spark.createDataFrame(rows, TIMER_EVENTS), led).time_log.collect() for plan in (finish_open_timers, ingest_timer_events)]
+    assert sorted(map(str, loaded[0])) == sorted(map(str, loaded[1])) and len(loaded[0]) == 3

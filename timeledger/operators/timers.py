@@ -23,7 +23,7 @@ a later one.  So one owner's events, even those of a single day, are spread over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.functions import elapsed_hours
@@ -150,12 +150,12 @@ def join_pairs(pairs: DataFrame, events: DataFrame, fields: dict[str, str] = PAR
     return closed
 
 
-def finish_pairs(joined: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def finish_pairs(joined: DataFrame, policy: Policy = Policy(), keep: dict[str, Column] | None = None) -> DataFrame:
     """Entries from start-stop pairs carrying both events' parsed arguments.
 
     ``joined`` has ``owner_id, start_seq, stop_seq, start_ts, end_ts`` and the
     start's (``_c0, _t0, _m0``) and stop's (``_c1, _t1, _m1``) category, task
-    and comment.
+    and comment.  ``keep`` names further columns of the result.
     """
     comment = F.concat_ws(
         " ", F.when(F.col("_m0") != "", F.col("_m0")), F.when(F.col("_m1") != "", F.col("_m1"))
@@ -171,6 +171,7 @@ def finish_pairs(joined: DataFrame, policy: Policy = Policy()) -> DataFrame:
         F.coalesce("_c1", "_c0", F.lit(policy.default_category)).cast("int").alias("category"),
         F.coalesce("_t1", "_t0", F.lit(policy.default_task)).alias("task"),
         F.when(comment != "", comment).alias("comment"),
+        *[column.alias(name) for name, column in (keep or {}).items()],
     )
 
 
@@ -184,6 +185,55 @@ def open_timer_facts(ledger: Ledger) -> DataFrame:
     )
 
 
+#: Running timers of the ledger pair as starts with these numbers plus their id, so that they come before all events of their time.
+BEFORE_EVENTS = -(1 << 62)
+
+
+def running_timers(ledger: Ledger) -> DataFrame:
+    """The ledger's open timers that have a start time, with the ``seq`` that they pair by."""
+    timers = open_timer_facts(ledger).where(F.col("start_ts").isNotNull())
+    return timers.withColumn("seq", F.col("id") + F.lit(BEFORE_EVENTS))
+
+
+def pair_with_running(events: DataFrame, running: DataFrame) -> DataFrame:
+    """:func:`pair_timers` over ``events`` with the ledger's ``running`` timers as earlier starts."""
+    starts = running.select("owner_id", "seq", F.col("start_ts").alias("ts"), F.lit("start").alias("action"))
+    return pair_timers(starts.unionByName(events.select("owner_id", "seq", "ts", "action")))
+
+
+def finish_running(
+    pairs: DataFrame, running: DataFrame, events: DataFrame, ledger: Ledger, policy: Policy = Policy()
+) -> DataFrame:
+    """The running timers that a stop closed, as finished entries that keep their ``id``.
+
+    A category or task typed with the stop replaces the timer's own.  The timer keeps its
+    own (``own_category``, ``own_task``, ids) if they can still be typed, which takes a row with a key;
+    otherwise it gets the default keys.
+    """
+    stops = parse_timer_args(events.where("action = 'stop'"), ledger.categories, ledger.tasks).select(
+        "owner_id", F.col("seq").alias("stop_seq"), F.col("ts").alias("end_ts"),
+        F.col("category").alias("_c1"), F.col("task").alias("_t1"), F.col("comment").alias("_m1"),
+    )
+    closed = pairs.where((F.col("start_seq") < 0) & (F.col("end_action") == "stop")).select(
+        "owner_id", F.col("start_seq").alias("seq"), F.col("end_seq").alias("stop_seq")
+    )
+    closed = running.drop("end_ts").join(closed, ["owner_id", "seq"]).join(stops, ["owner_id", "stop_seq"])
+    for own, table in (("category", ledger.categories), ("task", ledger.tasks)):
+        keyed = table.where(F.col("user_key").isNotNull()).select(F.col("id").alias(f"{own}_id"), F.lit(True).alias(f"_{own}"))
+        closed = closed.join(keyed, f"{own}_id", "left")
+    return finish_pairs(
+        closed.withColumnsRenamed({"seq": "start_seq", "comment": "_m0"}).withColumns({
+            "_c0": F.lit(None).cast("int"), "_t0": F.lit(None).cast("string"),
+        }),
+        policy,
+        keep={
+            "id": F.col("id"),
+            "own_category": F.when(F.col("_c1").isNull() & F.col("_category"), F.col("category_id")),
+            "own_task": F.when(F.col("_t1").isNull() & F.col("_task"), F.col("task_id")),
+        },
+    )
+
+
 def latest_open_timer(ledger: Ledger) -> DataFrame:
     """Per owner, the open timer with the largest id (an aggregate, not a sort)."""
     latest = open_timer_facts(ledger).groupBy("owner_id").agg(

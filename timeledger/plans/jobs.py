@@ -342,6 +342,15 @@ def ingest_timer_events(spark: SparkSession, folder: str) -> DataFrame:
     return stored.time_log
 
 
+def finish_open_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """Timer events loaded into a ledger whose running timers they may finish; returns the facts of the ledger written."""
+    ledger = load_ledger(spark, folder)
+    events = read_table(spark, folder, "timer_events")
+    result = timer_plan.finish_open_timers(events, ledger, materialize=sinks.store_in(spark))
+    stored, _ = sinks.save_ledger(spark, ledger.with_(time_log=result.time_log, sessions=result.sessions))
+    return stored.time_log
+
+
 def double_counted_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours of timers against hours on the clock, in the ledger with the folder's timer events."""
     events = read_table(spark, folder, "timer_events")
