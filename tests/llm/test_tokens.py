@@ -10,7 +10,7 @@ import pytest
 
 from timeledger.llm.byte_bpe import decode_ids, encode_texts
 from timeledger.llm.packing import pack_documents, plan_sequences
-from timeledger.llm.token_counts import count_tokens
+from timeledger.llm.token_counts import count_tokens, counting_automaton
 from timeledger.llm.word_pieces import word_pieces
 from timeledger.llm.wavelet import WaveletMatrix, count_ids, find_ids, read_tokens, tokens_at, write_tokens
 from timeledger.sources.sinks import fresh_path
@@ -37,6 +37,21 @@ def test_counts(docs, no_docs, odd_texts, vocabulary):
     assert count_tokens(no_docs, path).count() == 0
 
 
+def test_counts_of_long_runs_take_few_rounds(vocabulary, monkeypatch):
+    """Texts in which no chunk tells how far the tokens before it reach."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = vocabulary("piece_bpe_32k.model")
+    model, automaton = SentencePieceProcessor(model_file=path), counting_automaton(path)
+    texts = ["x" * 300_000, "", "=-=" * 40_001, " " * 99_999 + "a", "é" * 70_000, "10" * 50_000 + " one"]
+    raw = [text.encode() for text in texts]
+    runs, run = [], automaton.run
+    monkeypatch.setattr(automaton, "run", lambda *args: runs.append(1) or run(*args))
+    found = automaton.count(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert found.tolist() == [len(model.encode(text)) for text in texts]
+    assert len(runs) < 60  # the texts have over 3000 chunks
+
+
 def test_byte_bpe(docs, no_docs, odd_texts, vocabulary):
     import tiktoken
 

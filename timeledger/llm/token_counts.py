@@ -7,10 +7,13 @@ with the last token and the count at each place in it, and a transition for each
 is annotated with the tokens that the byte adds to (or takes from) the count.  States
 are compiled when a text first reaches them.
 
-Texts run in chunks side by side, one byte of every chunk at a time.  A chunk starts
-from the state that the bytes before it suggest; a scan over the chunks then hands
-each the state its predecessor really ended in, and those that started from another
-one run again.
+Texts run in chunks side by side, one byte of every chunk at a time.  Every chunk gets a
+map from the states in which it may be entered to the state it ends in and the tokens it
+adds.  The first entry is what the bytes before the chunk suggest.  Where the chunk before
+ends in another state, that is an entry too, also of the chunks that follow: of one at
+first, then of two, four and so on, until no map lacks an entry.  A text that never falls
+back into step, such as a long run of one character, so takes few rounds and small maps.
+A parallel prefix scan then composes the maps of each text.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ CHUNK, LOOK_BACK = 256, 32
 DELTA_BITS = 8
 HALF = 1 << DELTA_BITS - 1
 UNKNOWN = -1
+STATE_BITS = 32  # of an entry into a chunk; the chunk's number stands above them
 #: A state: the end of the text that may go on in a longer token, the places in it where such a
 #: token may begin (with the token before, and its count less the text's), and bytes of a character
 #: that isn't complete.  This one has nothing before it, as after an unknown character.
@@ -152,11 +156,57 @@ class CountingAutomaton:
         leads = np.concatenate([[True], text[1:] != text[:-1]])[: len(text)]
         entered, _ = self.run(data, np.maximum(starts - LOOK_BACK, 0), starts, np.zeros(len(text), np.int64))
         entered[leads] = opening
-        left, counts = self.run(data, starts, ends, entered)
-        while len(wrong := np.flatnonzero(~leads[1:] & (entered[1:] != left[:-1])) + 1):
-            entered[wrong] = left[wrong - 1]
-            left[wrong], counts[wrong] = self.run(data, starts[wrong], ends[wrong], entered[wrong])
-        return np.bincount(text, counts, len(size)).astype(np.int64) + added * (size > 0)
+        maps = self.chunk_maps(data, starts, ends, entered, (np.cumsum(chunks) - 1)[text])
+        added_by_text = compose(*maps, np.flatnonzero(leads) << STATE_BITS | opening)
+        counts = np.zeros(len(size), np.int64)
+        counts[size > 0] = added_by_text + added
+        return counts
+
+    def chunk_maps(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, entered: np.ndarray, last: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The maps of all chunks: sorted entries (chunk and state in one number), the entry of the next chunk
+        that each leads to (-1 at the end of a text), and the tokens on the way.  ``last`` is the last chunk of each
+        chunk's text."""
+        known = following = counts = np.zeros(0, np.int64)
+        new = np.arange(len(starts)) << STATE_BITS | entered
+        reach = 1
+        while len(new):
+            chunk = new >> STATE_BITS
+            left, count = self.run(data, starts[chunk], ends[chunk], new & (1 << STATE_BITS) - 1)
+            onward = np.where(chunk == last[chunk], -1, chunk + 1 << STATE_BITS | left)
+            known, following, counts = (np.concatenate(x) for x in ((known, new), (following, onward), (counts, count)))
+            missing = np.setdiff1d(onward[onward >= 0], known)
+            new = np.setdiff1d(further(missing, last, reach), known)
+            reach *= 2
+        order = np.argsort(known)
+        return known[order], following[order], counts[order]
+
+
+def further(entries: np.ndarray, last: np.ndarray, reach: int) -> np.ndarray:
+    """The entries, each with the same state in up to ``reach`` chunks from its own on, within its text."""
+    chunk, state = entries >> STATE_BITS, entries & (1 << STATE_BITS) - 1
+    order = np.lexsort((chunk, state))
+    chunk, state = chunk[order], state[order]
+    room = last[chunk] - chunk + 1
+    same = state[1:] == state[:-1]
+    room[:-1][same] = np.minimum(room[:-1], np.diff(chunk))[same]  # the next one goes on from there
+    size = np.minimum(room, reach)
+    return spread(chunk, size) << STATE_BITS | np.repeat(state, size)
+
+
+def compose(entries: np.ndarray, following: np.ndarray, counts: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The tokens from each of the entries ``heads`` to the end of its text.
+
+    Each step joins every map with the one that follows what it covers, so it covers twice as many chunks.
+    """
+    end = len(entries)
+    onward = np.append(np.where(following < 0, end, np.searchsorted(entries, following)), end)
+    counts = np.append(counts, 0)
+    while (onward < end).any():
+        counts = counts + counts[onward]
+        onward = onward[onward]
+    return counts[np.searchsorted(entries, heads)]
 
 
 @lru_cache(maxsize=2)
