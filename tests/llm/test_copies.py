@@ -33,6 +33,15 @@ def test_exact_copies(docs, no_docs, odd_texts):
     assert find_copies(no_docs).count() == drop_copies(no_docs).count() == 0
 
 
+def test_dropping_copies_keeps_the_rest_of_each_row(spark):
+    """Made-up rows with a column named like one that is used on the way, and no repeated row."""
+    texts = ["one two", "one  two", "onetwo", None, " ", "alone", "alonE", "x" * 99 + "y", "x" * 99 + "z", "x" * 99 + " z"]
+    rows = [(i if i != 2 else None, text, f"p{i}") for i, text in enumerate(texts)]
+    found = drop_copies(spark.createDataFrame(rows, "doc_id long, text string, prefix string"))
+    assert sorted(r.prefix for r in found.collect()) == ["p1", "p4", "p5", "p6", "p7", "p9"]
+    assert found.where("prefix = 'p1'").first().text == "one  two"
+
+
 def brute_fingerprint(text, shingle=3):
     lower = "".join(c.lower() if c.isascii() else c for c in text or "").encode()
     words = lower.split()

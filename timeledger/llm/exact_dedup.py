@@ -33,6 +33,32 @@ def text_digest(text: Column) -> Column:
     return F.sha2(normalised(text), 256)
 
 
+def shared_beginnings(docs: DataFrame) -> DataFrame:
+    """The bit set (``word``, ``bits``) of the pairs of length and first characters that several texts share."""
+    text = normalised(F.col("text"))
+    # Only hashes go past here, as the joins and groups below may shuffle their rows.
+    rows = docs.select(F.char_length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX)).alias("prefix"))
+    lengths = rows.groupBy("length").agg(F.count("*").alias("rows")).where("rows > 1").select("length")
+    rows = rows.join(lengths, "length", "left_semi")
+    prefixes = rows.groupBy("length", "prefix").agg(F.count("*").alias("rows")).where("rows > 1")
+    words = prefixes.groupBy(
+        F.pmod(F.xxhash64("length", "prefix"), F.lit(FILTER_WORDS)).alias("word")
+    ).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(shiftright(xxhash64(length, prefix), 20), 64) as int)))").alias("bits"))
+    return write_and_reload(docs.sparkSession, words, "beginnings")
+
+
+def with_shared(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """``rows`` (with a normalised ``text``) and their ``length``, ``prefix`` and whether the bit set has these (``shared``)."""
+    rows = rows.withColumn("length", F.char_length("text")).withColumn("prefix", F.xxhash64(F.substring("text", 1, PREFIX)))
+    rows = rows.withColumn("word", F.pmod(F.xxhash64("length", "prefix"), F.lit(FILTER_WORDS)))
+    shared = "bits is not null and getbit(bits, cast(pmod(shiftright(xxhash64(length, prefix), 20), 64) as int)) = 1"
+    return rows.join(F.broadcast(words), "word", "left").withColumn("shared", F.expr(shared))  # FILTER_WORDS rows at most
+
+
+#: Of equal texts, the row that stays: the longest, then the smallest id (null last).
+STAYS = "min(named_struct('chars', -n_chars, 'no_id', doc_id is null, 'id', doc_id)).id"
+
+
 def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``docs``: doc_id, keep_id, group_size, kept, and the columns named in ``keep``.
 
@@ -41,36 +67,19 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     with the smallest ``doc_id`` (null last).  Rows that repeat a ``doc_id`` with an equal
     text count one by one and are marked alike.  An empty table gives no rows.
     """
-    pair = F.xxhash64("length", "prefix")
     rows = docs.select(
         "doc_id",
         *keep,
         F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
         normalised(F.col("text")).alias("text"),
-    ).withColumn("length", F.char_length("text"))
-    lengths = rows.groupBy("length").agg(F.count("*").alias("rows")).where("rows > 1").select("length")
-    prefixes = (
-        rows.join(lengths, "length", "left_semi")
-        .groupBy("length", F.xxhash64(F.substring("text", 1, PREFIX)).alias("prefix"))
-        .agg(F.count("*").alias("rows"))
-        .where("rows > 1")
-    )
-    words = prefixes.groupBy(F.pmod(pair, F.lit(FILTER_WORDS)).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(pmod(shiftright(xxhash64(length, prefix), 20), 64) as int)))").alias("bits")
     )
-    marked = (
-        rows.withColumn("prefix", F.xxhash64(F.substring("text", 1, PREFIX)))
-        .withColumn("word", F.pmod(pair, F.lit(FILTER_WORDS)))
-        .join(F.broadcast(words), "word", "left")  # FILTER_WORDS rows at most
-    )
-    shared = F.expr("bits is not null and getbit(bits, cast(pmod(shiftright(xxhash64(length, prefix), 20), 64) as int)) = 1")
-    rest = F.when(shared, F.sha2("text", 256)).otherwise(F.lit(""))
-    marked = marked.select("doc_id", *keep, "n_chars", "length", "prefix", rest.alias("digest"))
+    rest = F.when(F.col("shared"), F.sha2("text", 256)).otherwise(F.lit(""))
+    marked = with_shared(rows, shared_beginnings(docs)).select("doc_id", *keep, "n_chars", "length", "prefix", rest.alias("digest"))
     marked = write_and_reload(docs.sparkSession, marked, "copies")
     same = ["length", "prefix", "digest"]
     groups = marked.groupBy(*same).agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("id")))["id"].alias("keep_id"),
+        F.expr(STAYS).alias("keep_id"),
     )
     return marked.join(groups, same).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *keep
@@ -78,9 +87,22 @@ def find_copies(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    digest = "_text_digest"
-    docs = docs.withColumn(digest, text_digest(F.col("text")))
-    stay = find_copies(docs, (digest,)).where("kept").select(F.col("doc_id").alias("_id"), F.col(digest).alias("_digest"))
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.col(digest) == F.col("_digest"))
-    return docs.join(stay.distinct(), same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    """``docs`` with one row of each group of equal texts, all columns unchanged.
+
+    Texts are equal, and one stays, as in :func:`find_copies`; of rows that repeat both text and
+    ``doc_id``, any one stays.  Texts that share no beginning with another pass without being
+    hashed or shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), normalised(F.col("text")).alias("text"))
+    rows = with_shared(rows, shared_beginnings(docs))
+    alone = rows.where(~F.col("shared")).select("row.*")
+    others = rows.where("shared").select("row", F.col("row.doc_id").alias("doc_id"), F.sha2("text", 256).alias("digest"))
+    chars = F.coalesce(F.char_length("row.text"), F.lit(0))
+    marks = write_and_reload(docs.sparkSession, others.select("doc_id", "digest", chars.alias("n_chars")), "copies")
+    best = marks.groupBy("digest").agg(F.expr(STAYS).alias("doc_id"))
+    same = lambda left, right: left.doc_id.eqNullSafe(right.doc_id) & (left.digest == right.digest)
+    repeated = marks.groupBy("doc_id", "digest").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    if repeated.isEmpty():
+        return alone.unionByName(others.join(best, same(others, best), "left_semi").select("row.*"))
+    kept = others.join(best, same(others, best), "left_semi").dropDuplicates(["doc_id", "digest"])
+    return alone.unionByName(kept.select("row.*"))
