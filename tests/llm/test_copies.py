@@ -1,13 +1,15 @@
 """Copy operators against brute force over small tables."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from timeledger.llm import repeats
+from timeledger.llm import repeats, windows
 from timeledger.llm.exact_dedup import drop_copies, find_copies
 from timeledger.llm.repeats import drop_repeats, remove_repeats
 from timeledger.llm.simhash import close_pairs, drop_near_copies, fingerprint, link_fingerprints, link_near_copies
@@ -110,6 +112,23 @@ def test_repeats(docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_windows_are_hashed_in_little_memory():
+    """Random bytes, made up for the test: 30 times their size is enough for all their windows."""
+    data = np.random.default_rng(5).bytes(4_000_000)
+    texts = [data[i : i + 250] for i in range(0, len(data), 250)]
+    pieces = pa.table({"text": pa.array([*texts, texts[0]], pa.binary()), "first": pa.array([*range(len(texts)), 7], pa.int32())})
+    windows.powers.cache_clear()
+    tracemalloc.start()
+    row, start, window = repeats.windows_of(pieces, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(data)
+    assert row.tolist() == np.repeat(np.arange(len(texts) + 1), 51).tolist()
+    assert (start[:51] == np.arange(51)).all() and (start[-51:] == np.arange(7, 58)).all()
+    # Only the piece that comes twice has windows that occur again.
+    assert repeats.occur_again(window).tolist() == [*range(51), *range(len(row) - 51, len(row))]
+
+
 @pytest.mark.parametrize("many", [repeats.MANY, 2])
 def test_repeats_in_random_mixtures(spark, monkeypatch, many):
     """With ``many`` at 2, almost all anchors count as having too many spans for one task."""

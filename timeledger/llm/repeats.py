@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeledger.llm.arrays import blocks, spread, text_bytes
+from timeledger.llm.arrays import blocks, spread
 from timeledger.llm.shipping import map_arrow
 from timeledger.llm.windows import GRAM, StringHashes, anchored_runs
 from timeledger.sources.sinks import write_and_reload
@@ -104,12 +104,29 @@ def cut_pieces(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
 
 
 def windows_of(pieces: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all windows of the pieces: the row, the start in the whole text and the hash."""
-    text = pieces.column("text")
-    data, offsets = text_bytes(text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text)
-    count = np.diff(offsets) - width + 1
-    row, start = np.repeat(np.arange(len(count)), count), spread(offsets[:-1], count)
-    return row, start - offsets[row] + pieces.column("first").to_numpy()[row], StringHashes(data).of(start, start + width)
+    """For all windows of the pieces: the row, the start in the whole text and the hash.
+
+    Pieces are hashed a block at a time, as that takes many times the memory of their bytes.
+    """
+    text, first = pieces.column("text"), pieces.column("first").to_numpy()
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64))]
+    for rows, data, offsets in blocks(text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text, BLOCK):
+        count = np.diff(offsets) - width + 1
+        row, start = np.repeat(np.arange(len(count)), count), spread(offsets[:-1], count)
+        place = start - offsets[row] + first[rows][row]
+        found.append(((row + rows.start).astype(np.int32), place.astype(np.int32), StringHashes(data).of(start, start + width)))
+    row, start, window = map(np.concatenate, zip(*found, strict=True))
+    return row, start, window
+
+
+def occur_again(values: np.ndarray) -> np.ndarray:
+    """The positions of all values that aren't the only one of their kind."""
+    order = np.argsort(values)
+    ordered = values[order]
+    same = np.flatnonzero(ordered[1:] == ordered[:-1])
+    again = np.zeros(len(values), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    return np.flatnonzero(again)
 
 
 def repeated_windows(pieces: DataFrame, width: int) -> DataFrame:
@@ -118,8 +135,7 @@ def repeated_windows(pieces: DataFrame, width: int) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         row, start, window = windows_of(group, width)
-        kind = np.unique(window, return_inverse=True)[1]
-        again = np.flatnonzero(np.bincount(kind, minlength=1)[kind] > 1)
+        again = occur_again(window)
         ends = np.ones(len(again) + 1, bool)
         ends[1:-1] = (np.diff(again) > 1) | (np.diff(row[again]) > 0)
         first, last = again[ends[:-1]], again[ends[1:]]
